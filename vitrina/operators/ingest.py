@@ -10,6 +10,7 @@ window or an order-aware aggregate, never a driver-side loop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,15 +45,21 @@ def clean_rows(sheet: DataFrame, slice_width: int = ordered.DEFAULT_SLICE_WIDTH)
     down from the nearest named row above, never from the preamble. The
     entity is the object name without its variant suffix, the value and
     unit are composed from their cells.
+
+    Rows are cut into ordered slices of each source, so one huge workbook
+    still spreads over many tasks. De-duplication, numbering and the
+    carry-down all run on one hash partitioning by (source, slice); only
+    per-slice summaries move between slices.
     """
-    rows = drop_header_and_blanks(unique_rows(sheet))
-    cutoff = ordered.kth_smallest(rows, ["source"], "row_no", PREAMBLE_ROWS, "_cutoff",
-                                  slice_width)
-    filled = ordered.latest_non_null(rows, ["source"], "row_no", "c1", "_named", slice_width)
+    sliced = sheet.withColumn("_slice", ordered.slice_of("row_no", slice_width))
+    rows = drop_header_and_blanks(sliced.dropDuplicates(["source", "_slice", "row_no"]))
+    within = ordered.numbered_and_filled(rows, ["source"], "row_no", "c1")
+    cutoff = ordered.kth_from_numbered(within, ["source"], "row_no", PREAMBLE_ROWS, "_cutoff")
+    filled = ordered.carry_across_slices(within, ["source"])
     body = filled.join(cutoff, "source", "inner").where(F.col("row_no") > F.col("_cutoff"))
     obj = F.when(F.col("_named.o") > F.col("_cutoff"), F.col("_named.v"))
     return body.select(
-        "source", "row_no",
+        "source", "row_no", "received_at",
         text.entity_name(obj).alias("entity"),
         obj.alias("object"),
         F.col("c5").alias("characteristic"),
@@ -150,18 +157,79 @@ def import_profile_objects(objects: DataFrame, values: DataFrame) -> DataFrame:
                     F.coalesce("value_count", F.lit(0)).cast("long").alias("value_count")))
 
 
+def _workbook_order(last: bool):
+    """Order of rows when every workbook is its own load: workbooks by
+    (received_at, source); inside the latest workbook, rows by row_no
+    (first row wins) or by -row_no reversed (last row wins)."""
+    return [F.col("received_at"), F.col("source"),
+            (F.col("row_no") if last else -F.col("row_no")).alias("_r")]
+
+
 class Staged:
-    """The four staging outputs of one set of workbooks, computed lazily
-    from one clean-rows plan."""
+    """The staging outputs of a set of workbooks, from one clean-rows plan.
+
+    By default all workbooks form one load: metadata of a family or
+    characteristic comes from its first row in (source, row_no) order and
+    the last value wins. With ``per_workbook=True`` every workbook is its
+    own load, applied in (received_at, source) order: a later workbook
+    overwrites taxonomy, data type, unit and values, while inside each
+    workbook the same first/last rules hold. Both are single aggregates
+    over struct orderings, so either mode is one pass over the rows.
+    """
 
-    def __init__(self, sheet: DataFrame, slice_width: int = ordered.DEFAULT_SLICE_WIDTH,
-                 clean: DataFrame | None = None):
+    def __init__(self, sheet: DataFrame | None, slice_width: int = ordered.DEFAULT_SLICE_WIDTH,
+                 clean: DataFrame | None = None, per_workbook: bool = False):
         self.clean = clean if clean is not None else clean_rows(sheet, slice_width)
-        self.entities = stage_entities(self.clean)
+        self.per_workbook = per_workbook
+        if not per_workbook:
+            self.entities = stage_entities(self.clean)
+            self.characteristics = stage_characteristics(self.clean)
+            self.values = stage_values(self.clean)
+            self._taxonomy_source = self.entities
+        else:
+            names = name_rows(self.clean)
+            vals = value_rows(self.clean)
+            self.entities = (names.groupBy("entity")
+                             .agg(F.max(F.struct(*_workbook_order(False), "category",
+                                                 "subcategory")).alias("f"))
+                             .select("entity", "f.category", "f.subcategory"))
+            self.characteristics = (
+                vals.groupBy("entity", "characteristic")
+                .agg(F.max(F.struct(*_workbook_order(False), "data_type", "unit")).alias("f"))
+                .select("entity", "characteristic", "f.data_type", "f.unit"))
+            self.values = (vals.groupBy("entity", "object", "characteristic")
+                           .agg(F.max(F.struct(*_workbook_order(True), "value")).alias("l"))
+                           .select("entity", "object", "characteristic", "l.value"))
+            # Every workbook inserts the taxonomy of its own first rows.
+            self._taxonomy_source = (
+                names.groupBy("received_at", "source", "entity")
+                .agg(F.min(F.struct("row_no", "category", "subcategory")).alias("f"))
+                .select("entity", "f.category", "f.subcategory"))
         self.objects = stage_objects(self.clean)
-        self.characteristics = stage_characteristics(self.clean)
-        self.values = stage_values(self.clean)
 
     @property
     def taxonomy(self) -> DataFrame:
-        return stage_taxonomy(self.entities)
+        return stage_taxonomy(self._taxonomy_source)
+
+    def _derived(self, wrap) -> "Staged":
+        out = Staged.__new__(Staged)
+        out.per_workbook = self.per_workbook
+        for n in ("clean", "entities", "objects", "characteristics", "values", "_taxonomy_source"):
+            setattr(out, n, wrap(n, getattr(self, n)))
+        return out
+
+    def persisted(self) -> "Staged":
+        """The same staging kept in executor memory (spilling to disk) for a
+        small input, such as a few workbooks, that several steps reuse."""
+        return self._derived(lambda n, df: df.persist(StorageLevel.MEMORY_AND_DISK))
+
+    def unpersist(self) -> None:
+        for df in (self.clean, self.entities, self.objects, self.characteristics, self.values,
+                   self._taxonomy_source):
+            df.unpersist()
+
+    def materialized(self, root: str) -> "Staged":
+        """The same staging, written once as tables under ``root``."""
+        from vitrina.session import materialize
+
+        return self._derived(lambda n, df: materialize(df, f"{root}/{n.strip('_')}"))

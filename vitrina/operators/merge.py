@@ -158,6 +158,28 @@ class MergeResult:
     values: DataFrame
     stored_values: DataFrame
 
+    _TABLES = ("categories", "subcategories", "entities", "characteristics", "objects",
+               "values", "stored_values")
+
+    def persisted(self) -> "MergeResult":
+        """The same load with merged tables kept in executor memory."""
+        from pyspark import StorageLevel
+
+        return MergeResult(self.staged, *[getattr(self, n).persist(StorageLevel.MEMORY_AND_DISK)
+                                          for n in self._TABLES])
+
+    def unpersist(self) -> None:
+        for n in self._TABLES:
+            getattr(self, n).unpersist()
+
+    def materialized(self, root: str) -> "MergeResult":
+        """The same load with every merged table written once under ``root``."""
+        from vitrina.session import materialize
+
+        return MergeResult(
+            self.staged,
+            *[materialize(getattr(self, n), f"{root}/{n}") for n in self._TABLES])
+
     def result_rows(self) -> DataFrame:
         """Upserted values with their characteristic's data type and unit and
         their entity's taxonomy, all as they are after the load."""

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 DEFAULT_SLICE_WIDTH = 1 << 18
 
 
-def _slice_of(order_col: str, width: int) -> Column:
+def slice_of(order_col: str, width: int) -> Column:
     return F.floor(F.col(order_col) / F.lit(width)).cast("long")
 
 
@@ -43,7 +43,7 @@ def latest_non_null(
     g = list(group_cols)
     cand = F.when(F.col(value_col).isNotNull(),
                   F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))
-    sliced = df.withColumn("_slice", _slice_of(order_col, slice_width))
+    sliced = df.withColumn("_slice", slice_of(order_col, slice_width))
     w_local = (Window.partitionBy(*g, "_slice").orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sliced.withColumn("_local", F.max(cand).over(w_local))
@@ -56,28 +56,6 @@ def latest_non_null(
             .drop("_slice", "_local", "_carry"))
 
 
-def kth_smallest(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    order_col: str,
-    k: int,
-    out_col: str,
-    slice_width: int = DEFAULT_SLICE_WIDTH,
-) -> DataFrame:
-    """Per group, the k-th smallest ``order_col`` (values unique per group);
-    NULL when the group has fewer than k rows. Each slice contributes only
-    its k smallest values, so the final per-group step sees at most
-    k * slices values."""
-    g = list(group_cols)
-    sliced = df.select(*g, order_col).withColumn("_slice", _slice_of(order_col, slice_width))
-    w = Window.partitionBy(*g, "_slice").orderBy(order_col)
-    head = sliced.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-    return head.groupBy(*g).agg(
-        F.when(F.count("*") >= k,
-               F.element_at(F.sort_array(F.collect_list(order_col)), k)).alias(out_col)
-    )
-
-
 def positions(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -124,7 +102,7 @@ def running_total(
     earlier slices from a one-row-per-slice summary.
     """
     g = list(group_cols)
-    sliced = df.withColumn("_slice", _slice_of(order_col, slice_width))
+    sliced = df.withColumn("_slice", slice_of(order_col, slice_width))
     w_local = (Window.partitionBy(*g, "_slice").orderBy(order_col)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = sliced.withColumn("_local", F.sum(value_col).over(w_local))
@@ -135,3 +113,42 @@ def running_total(
     return (local.join(carry, [*g, "_slice"], "left")
             .withColumn(out_col, F.coalesce("_local", F.lit(0)) + F.coalesce("_carry", F.lit(0)))
             .drop("_slice", "_local", "_carry"))
+
+
+def numbered_and_filled(df: DataFrame, group_cols: Sequence[str], order_col: str,
+                        value_col: str) -> DataFrame:
+    """Inside each (group, ``_slice``) number rows by ``order_col`` (``_rn``)
+    and add ``_local`` = struct(o, v), the latest non-NULL ``value_col`` so
+    far in the slice. ``df`` must carry ``_slice``."""
+    g = list(group_cols)
+    cand = F.when(F.col(value_col).isNotNull(),
+                  F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v")))
+    w = Window.partitionBy(*g, "_slice").orderBy(order_col)
+    return (df.withColumn("_rn", F.row_number().over(w))
+            .withColumn("_local", F.max(cand).over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("_cand", cand))
+
+
+def kth_from_numbered(numbered: DataFrame, group_cols: Sequence[str], order_col: str,
+                      k: int, out_col: str) -> DataFrame:
+    """Per group the k-th smallest ``order_col`` from slice-numbered rows:
+    each slice offers only its first k rows."""
+    g = list(group_cols)
+    head = numbered.where(F.col("_rn") <= k)
+    return head.groupBy(*g).agg(
+        F.when(F.count("*") >= k,
+               F.element_at(F.sort_array(F.collect_list(order_col)), k)).alias(out_col))
+
+
+def carry_across_slices(numbered: DataFrame, group_cols: Sequence[str],
+                        out_col: str = "_named") -> DataFrame:
+    """Complete ``_local`` with the latest value of all earlier slices."""
+    g = list(group_cols)
+    summary = numbered.groupBy(*g, "_slice").agg(F.max("_cand").alias("_last"))
+    w_carry = (Window.partitionBy(*g).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select(*g, "_slice", F.max("_last").over(w_carry).alias("_carry"))
+    return (numbered.join(carry, [*g, "_slice"], "left")
+            .withColumn(out_col, F.coalesce("_local", "_carry"))
+            .drop("_slice", "_local", "_carry", "_cand", "_rn"))

@@ -133,10 +133,16 @@ def catalog_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 def import_catalog_incremental(spark: SparkSession, folder: str,
                                store_root: str | None = None) -> DataFrame:
     """Merge all workbooks into the stored catalog and publish the result
-    as a new catalog version, gated on integrity. Returns the value rows."""
+    as a new catalog version, gated on integrity. Returns the value rows.
+
+    Staging and every merged table are written once to the shared work
+    folder, so the many later joins read them instead of recomputing the
+    workbook windows."""
+    work = work_dir(spark, "incremental-load")
     stored = read_catalog(spark, folder)
-    result = merge.merge_load(stored, _staged(spark, folder))
-    store = CatalogStore(spark, store_root or work_dir(spark, "catalog"))
+    staged = _staged(spark, folder).materialized(f"{work}/staged")
+    result = merge.merge_load(stored, staged).materialized(f"{work}/merged")
+    store = CatalogStore(spark, store_root or f"{work}/catalog")
     store.publish(result.catalog(stored), gate_against(quality.catalog_integrity_report(stored)))
     return result.result_rows()
 
@@ -145,8 +151,9 @@ def import_catalog_full(spark: SparkSession, folder: str,
                         store_root: str | None = None) -> DataFrame:
     """Build a new catalog from all workbooks, publish it, and return one row
     per staged value with its characteristic's and family's metadata."""
-    staged = _staged(spark, folder)
-    store = CatalogStore(spark, store_root or work_dir(spark, "catalog"))
+    work = work_dir(spark, "full-load")
+    staged = _staged(spark, folder).materialized(f"{work}/staged")
+    store = CatalogStore(spark, store_root or f"{work}/catalog")
     store.publish(merge.full_catalog(staged), gate_against(None))
     cat = store.read()
     ents = cat.entities.select(F.col("id").alias("entity_id"), F.col("name").alias("entity"),

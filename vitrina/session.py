@@ -45,3 +45,14 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df, path: str):
+    """Write ``df`` as a Parquet table at ``path`` and read it back.
+
+    Cuts the lineage of a plan that several later steps reuse, so it is
+    computed once, survives lost executors, and feeds the next steps with
+    column pruning and statistics of its own.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

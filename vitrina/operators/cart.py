@@ -27,32 +27,40 @@ from vitrina.sources.tables import Catalog
 
 ADD, SET, REMOVE, CLEAR = "add", "set", "remove", "clear"
 LINE = ["session_id", "object_id"]
-_NONE = F.lit(-(2 ** 63)).cast("long")
+_NO_SEQ = -(2 ** 63)  # below every seq: "no such event"
 
 
-def parse_cart_events(events: DataFrame) -> DataFrame:
-    """One row per event_id with its object id, integer quantity and
-    whether the shop would accept it."""
-    ev = events.dropDuplicates(["event_id"])
+def with_validity(ev: DataFrame) -> DataFrame:
+    """Add object_id, quantity and valid to events carrying a JSON body."""
     op = F.col("op")
-    oid = cart_json.object_id_of(F.col("body"))
-    qty = cart_json.quantity_of(F.col("body"))
     needs_qty = op.isin(ADD, SET)
+    read = cart_json.with_body_fields(ev)
+    oid, qty = F.col("_object_id"), F.col("_quantity")
     valid = (F.when(op == F.lit(CLEAR), F.lit(True))
              .when(op == F.lit(REMOVE), oid.isNotNull())
              .when(needs_qty, oid.isNotNull() & qty.isNotNull())
              .otherwise(F.lit(False)))
-    parsed = ev.select("event_id", "session_id", "seq", "ts", "op", oid.alias("_oid"),
-                       qty.alias("_qty"), valid.alias("valid"))
-    return parsed.select(
-        "event_id", "session_id", "seq", "ts", "op",
-        F.when(F.col("valid") & (op != F.lit(CLEAR)), F.col("_oid")).alias("object_id"),
-        F.when(F.col("valid") & needs_qty, F.col("_qty")).alias("quantity"),
-        "valid")
+    flagged = read.withColumn("valid", valid)
+    return (flagged
+            .withColumn("object_id", F.when(F.col("valid") & (op != F.lit(CLEAR)), oid))
+            .withColumn("quantity", F.when(F.col("valid") & needs_qty, qty))
+            .drop("_object_id", "_quantity"))
+
+
+def parse_cart_events(events: DataFrame) -> DataFrame:
+    """One row per event_id with its object id, integer quantity and
+    whether the shop would accept it."""
+    ev = events.dropDuplicates(["event_id"])
+    return with_validity(ev).select("event_id", "session_id", "seq", "ts", "op", "object_id",
+                                    "quantity", "valid")
+
+
+def _none() -> Column:
+    return F.lit(_NO_SEQ).cast("long")
 
 
 def _max_or_none(c: Column) -> Column:
-    return F.coalesce(c, _NONE)
+    return F.coalesce(c, _none())
 
 
 def fold_lines(valid: DataFrame) -> DataFrame:
@@ -102,7 +110,7 @@ def cart_running_count(parsed: DataFrame, slice_width: int = ordered.DEFAULT_SLI
     is_clear = F.col("op") == F.lit(CLEAR)
     marked = valid.withColumn("_clear", F.when(is_clear, F.col("seq")))
     epochs = ordered.latest_non_null(marked, ["session_id"], "seq", "_clear", "_ep", slice_width)
-    epochs = epochs.withColumn("epoch", F.coalesce(F.col("_ep.v"), _NONE)).drop("_ep", "_clear")
+    epochs = epochs.withColumn("epoch", F.coalesce(F.col("_ep.v"), _none())).drop("_ep", "_clear")
 
     line_ev = epochs.where(~is_clear)
     upto = Window.unboundedPreceding, Window.currentRow

@@ -18,14 +18,20 @@ from vitrina.operators.views import (entity_taxonomy, object_rows, unique_object
                                      valued_rows)
 from vitrina.sources.tables import Catalog
 
-EMPTY_MAP = F.map_from_arrays(
-    F.array().cast("array<bigint>"),
-    F.array().cast("array<struct<name:string,value:string,unit:string>>"))
-EMPTY_CHARACTERISTICS = F.array().cast(
-    "array<struct<id:bigint,name:string,data_type:string,unit:string>>")
-EMPTY_OBJECTS = F.array().cast(
-    "array<struct<id:bigint,name:string,characteristics_info:"
-    "map<bigint,struct<name:string,value:string,unit:string>>>>")
+def empty_map():
+    return F.map_from_arrays(
+        F.array().cast("array<bigint>"),
+        F.array().cast("array<struct<name:string,value:string,unit:string>>"))
+
+
+def empty_characteristics():
+    return F.array().cast("array<struct<id:bigint,name:string,data_type:string,unit:string>>")
+
+
+def empty_objects():
+    return F.array().cast(
+        "array<struct<id:bigint,name:string,characteristics_info:"
+        "map<bigint,struct<name:string,value:string,unit:string>>>>")
 
 
 def _shown(value: Column) -> Column:
@@ -61,7 +67,7 @@ def object_attribute_maps(cat: Catalog) -> DataFrame:
     objs = stored_objects(cat)
     return (objs.join(attribute_maps(cat), "object_id", "left")
             .select("object_id", "entity_id",
-                    F.coalesce("characteristics_info", EMPTY_MAP).alias("characteristics_info")))
+                    F.coalesce("characteristics_info", empty_map()).alias("characteristics_info")))
 
 
 def _characteristic_item() -> Column:
@@ -87,7 +93,7 @@ def entity_valued_characteristics(cat: Catalog) -> DataFrame:
     per_entity = valued_characteristics(cat, objs, ["entity_id"])
     ents = cat.entities.select(F.col("id").alias("entity_id"))
     return (ents.join(per_entity, "entity_id", "left")
-            .select("entity_id", F.coalesce("characteristics", EMPTY_CHARACTERISTICS)
+            .select("entity_id", F.coalesce("characteristics", empty_characteristics())
                     .alias("characteristics")))
 
 
@@ -109,7 +115,7 @@ def _objects_with_maps(cat: Catalog, objects: DataFrame) -> DataFrame:
     maps = attribute_maps(cat, objects)
     return (objects.join(maps, "object_id", "left")
             .withColumn("characteristics_info",
-                        F.coalesce("characteristics_info", EMPTY_MAP)))
+                        F.coalesce("characteristics_info", empty_map())))
 
 
 def entity_documents(cat: Catalog, entity_ids: DataFrame | None = None) -> DataFrame:
@@ -127,8 +133,8 @@ def entity_documents(cat: Catalog, entity_ids: DataFrame | None = None) -> DataF
             .select(F.col("entity_id").alias("id"), F.col("entity_name").alias("name"),
                     text.blank_if_null("category").alias("category"),
                     text.blank_if_null("subcategory").alias("subcategory"),
-                    F.coalesce("characteristics", EMPTY_CHARACTERISTICS).alias("characteristics"),
-                    F.coalesce("objects", EMPTY_OBJECTS).alias("objects")))
+                    F.coalesce("characteristics", empty_characteristics()).alias("characteristics"),
+                    F.coalesce("objects", empty_objects()).alias("objects")))
 
 
 def documents_json(documents: DataFrame) -> DataFrame:
@@ -214,5 +220,5 @@ def documents_for_objects(cat: Catalog, chosen: DataFrame, keys: list[str]) -> D
             .select(*keys, F.col("entity_id").alias("id"), F.col("entity_name").alias("name"),
                     text.blank_if_null("category").alias("category"),
                     text.blank_if_null("subcategory").alias("subcategory"),
-                    F.coalesce("characteristics", EMPTY_CHARACTERISTICS).alias("characteristics"),
+                    F.coalesce("characteristics", empty_characteristics()).alias("characteristics"),
                     "objects"))

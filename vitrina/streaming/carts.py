@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrina import schemas
-from vitrina.functions import cart_json
-from vitrina.operators.cart import ADD, CLEAR, REMOVE, SET
+from vitrina.operators.cart import ADD, CLEAR, REMOVE, SET, with_validity
 from vitrina.streaming.sinks import batch_writer, latest_per_key, read_batches
 
 # The state functions run in Python workers; shipping this module by value
@@ -39,15 +38,8 @@ _EVENT_FIELDS = ["event_id", "seq", "op", "object_id", "quantity"]
 
 def parsed_stream(events: DataFrame) -> DataFrame:
     """Stateless parse of streamed events (validity as in batch)."""
-    op = F.col("op")
-    oid = cart_json.object_id_of(F.col("body"))
-    qty = cart_json.quantity_of(F.col("body"))
-    valid = (F.when(op == F.lit(CLEAR), F.lit(True))
-             .when(op == F.lit(REMOVE), oid.isNotNull())
-             .when(op.isin(ADD, SET), oid.isNotNull() & qty.isNotNull())
-             .otherwise(F.lit(False)))
-    return events.select("event_id", "session_id", "seq", "op", oid.alias("object_id"),
-                         qty.alias("quantity"), valid.alias("valid"))
+    return with_validity(events).select("event_id", "session_id", "seq", "op", "object_id",
+                                        "quantity", "valid")
 
 
 def fold_session(events: pd.DataFrame) -> dict[int, int]:

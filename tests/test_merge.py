@@ -77,3 +77,39 @@ def test_full_reload_round_trip(spark):
     assert back.entity_characteristics.count() == 5
     report = quality.catalog_integrity_report(back).where("violations > 0").count()
     assert report == 0
+
+
+def test_one_pass_over_workbooks_equals_loading_them_one_by_one(spark):
+    """Staging several workbooks as ordered loads in one merge gives the same
+    catalog as merging them one after another."""
+    from datetime import datetime
+
+    base = golden_sheet(spark, "a.xlsx")
+    second = (golden_sheet(spark, "b.xlsx").withColumn("received_at", F.lit(datetime(2026, 3, 2)))
+              .withColumn("c8", F.when(F.col("row_no") == 16, F.lit("чёрный")).otherwise(F.col("c8")))
+              .withColumn("c14", F.when(F.col("row_no") == 15, F.lit("Офис")).otherwise(F.col("c14")))
+              .withColumn("c10", F.when(F.col("row_no") == 9, F.lit(None)).otherwise(F.col("c10"))))
+    third = (golden_sheet(spark, "c.xlsx").withColumn("received_at", F.lit(datetime(2026, 3, 3)))
+             .where(F.col("row_no") <= 12)
+             .withColumn("c11", F.when(F.col("row_no") == 8, F.lit("Помпы")).otherwise(F.col("c11"))))
+    books = [base, second, third]
+    stored = edge_catalog(spark)
+
+    store = CatalogStore(spark, work_dir(spark, "one-by-one"))
+    store.publish(stored)
+    for book in books:
+        current = store.read()
+        store.publish(merge.merge_load(current, ingest.Staged(book)).catalog(current))
+    sequential = store.read()
+
+    together = books[0].unionByName(books[1]).unionByName(books[2])
+    one_pass = merge.merge_load(stored, ingest.Staged(together, per_workbook=True)).catalog(stored)
+
+    def named(cat):
+        ents = rows_of(cat.entities.select("id", "name", "category", "subcategory", "subcategory_id"))
+        chars = rows_of(cat.entity_characteristics.select("id", "entity_id", "name", "data_type", "unit"))
+        vals = rows_of(cat.object_values.select("id", "object_id", "characteristic_id", "value").distinct())
+        return (rows_of(cat.categories), rows_of(cat.subcategories), ents, chars,
+                rows_of(cat.objects.distinct()), vals)
+
+    assert named(one_pass) == named(sequential)

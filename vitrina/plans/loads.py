@@ -168,3 +168,13 @@ def import_catalog_full(spark: SparkSession, folder: str,
             .join(chars, "characteristic_id")
             .select("entity", "object", "characteristic", "value", "data_type", "unit",
                     "category", "subcategory", "has_subcategory"))
+
+
+def entity_taxonomy_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Families whose stored taxonomy text disagrees with their subcategory link."""
+    return quality.entity_taxonomy_drift(read_catalog(spark, folder))
+
+
+def conflicting_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Value pairs stored with more than one row, and which value stands."""
+    return quality.conflicting_values(read_catalog(spark, folder))

@@ -61,3 +61,32 @@ def test_json_export_round_trip(spark, tmp_path):
     back = {r.entity_id: json.loads(r.document) for r in documents.read_documents_jsonl(spark, path).collect()}
     assert back[1]["id"] == "1" and back[1]["objects"][1]["name"] == "D 2"
     assert set(back[1]["objects"][1]["characteristics_info"]) == {"1", "2"}
+
+
+def test_single_request_forms(spark):
+    from vitrina.operators import requests_api
+
+    cat = edge_catalog(spark)
+    docs = requests_api.category_documents(cat, "Tools", "Drills").collect()
+    assert sorted(d.name for d in docs) == ["Auger", "Drill"]
+    assert requests_api.category_documents(cat, "Tools", None).count() == 0
+    assert sorted(r.object_id for r in requests_api.search_objects(cat, "  d 1").collect()) == [2]
+    assert requests_api.search_objects(cat, " ").count() == 0
+    two = {"color": "red", "power": "500"}
+    assert [r.object_id for r in requests_api.filter_objects(cat, "Drill", two).collect()] == [1]
+    assert requests_api.filter_objects(cat, "Drill", two, same_row=True).count() == 0
+    ids = spark.createDataFrame([(1,), (99,)], "id long")
+    assert [tuple(r) for r in requests_api.objects_by_ids(cat, ids).collect()] == [(1, 1, "D 2")]
+    ordered = [(r.category, r.subcategory) for r in
+               requests_api.order_taxonomy(taxonomy.subcategory_counts(cat)).collect()]
+    assert ordered == [("Attic", None), ("Tools", "Drills"), ("Tools", "Saws")]
+
+
+def test_reset_publishes_empty_catalog(spark):
+    from vitrina.session import work_dir
+    from vitrina.sources.catalog_store import CatalogStore
+
+    store = CatalogStore(spark, work_dir(spark, "reset"))
+    store.publish(edge_catalog(spark))
+    assert store.reset() == 2
+    assert all(df.count() == 0 for df in store.read().tables().values())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import ingest, merge, quality
 from vitrina.operators.views import subcategory_names
-from vitrina.session import work_dir
+from vitrina.session import materialize, work_dir
 from vitrina.sources.catalog_store import CatalogStore, gate_against
 from vitrina.sources.tables import read_catalog, read_sheet_rows
 
@@ -16,6 +16,18 @@ def _staged(spark: SparkSession, folder: str) -> ingest.Staged:
     return ingest.Staged(read_sheet_rows(spark, folder))
 
 
+def _staged_once(spark: SparkSession, folder: str, name: str) -> ingest.Staged:
+    """Staging over cleaned rows written once to the work folder.
+
+    For jobs with several branches over the staging: each branch prunes
+    different columns, so Spark cannot share one computation of the
+    workbook windows between them; a written table is computed once and
+    each branch scans only its columns.
+    """
+    clean = ingest.clean_rows(read_sheet_rows(spark, folder))
+    return ingest.Staged(None, clean=materialize(clean, f"{work_dir(spark, name)}/clean"))
+
+
 def sheet_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered, filled workbook rows without header, blanks and preamble."""
     return ingest.sheet_clean_rows(read_sheet_rows(spark, folder))
@@ -43,7 +55,7 @@ def sheet_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct categories and category-subcategory pairs of staged families."""
-    return _staged(spark, folder).taxonomy
+    return _staged_once(spark, folder, "sheet-taxonomy").taxonomy
 
 
 def object_entity_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,19 +65,19 @@ def object_entity_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_profile_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged family: taxonomy, characteristic and variant counts."""
-    s = _staged(spark, folder)
+    s = _staged_once(spark, folder, "profile-entities")
     return ingest.import_profile_entities(s.entities, s.characteristics, s.objects)
 
 
 def import_profile_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged variant: number of staged values."""
-    s = _staged(spark, folder)
+    s = _staged_once(spark, folder, "profile-objects")
     return ingest.import_profile_objects(s.objects, s.values)
 
 
 def stable_catalog_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Natural-key ids of every staged catalog row."""
-    return merge.stable_catalog_ids(_staged(spark, folder))
+    return merge.stable_catalog_ids(_staged_once(spark, folder, "catalog-ids"))
 
 
 def resolve_subcategory(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +93,7 @@ def resolve_value_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str) -> merge.MergeResult:
-    return merge.merge_load(read_catalog(spark, folder), _staged(spark, folder))
+    return merge.merge_load(read_catalog(spark, folder), _staged_once(spark, folder, "merge"))
 
 
 def merge_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +134,8 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
 def load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows inserted, updated and unchanged per table by the load."""
     cat = read_catalog(spark, folder)
-    return merge.load_change_summary(cat, merge.merge_load(cat, _staged(spark, folder)))
+    staged = _staged_once(spark, folder, "load-changes")
+    return merge.load_change_summary(cat, merge.merge_load(cat, staged))
 
 
 def catalog_integrity_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -180,6 +180,9 @@ class Staged:
     def __init__(self, sheet: DataFrame | None, slice_width: int = ordered.DEFAULT_SLICE_WIDTH,
                  clean: DataFrame | None = None, per_workbook: bool = False):
         self.clean = clean if clean is not None else clean_rows(sheet, slice_width)
+        # Cleaned rows handed in ready-made (e.g. read from a written table)
+        # are not written again.
+        self._clean_given = clean is not None
         self.per_workbook = per_workbook
         if not per_workbook:
             self.entities = stage_entities(self.clean)
@@ -214,6 +217,7 @@ class Staged:
     def _derived(self, wrap) -> "Staged":
         out = Staged.__new__(Staged)
         out.per_workbook = self.per_workbook
+        out._clean_given = True
         for n in ("clean", "entities", "objects", "characteristics", "values", "_taxonomy_source"):
             setattr(out, n, wrap(n, getattr(self, n)))
         return out
@@ -232,4 +236,5 @@ class Staged:
         """The same staging, written once as tables under ``root``."""
         from vitrina.session import materialize
 
-        return self._derived(lambda n, df: materialize(df, f"{root}/{n.strip('_')}"))
+        return self._derived(lambda n, df: df if n == "clean" and self._clean_given
+                             else materialize(df, f"{root}/{n.strip('_')}"))

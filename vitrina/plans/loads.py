@@ -153,7 +153,7 @@ def import_catalog_incremental(spark: SparkSession, folder: str,
     workbook windows."""
     work = work_dir(spark, "incremental-load")
     stored = read_catalog(spark, folder)
-    staged = _staged(spark, folder).materialized(f"{work}/staged")
+    staged = _staged_once(spark, folder, "incremental-clean").materialized(f"{work}/staged")
     result = merge.merge_load(stored, staged).materialized(f"{work}/merged")
     store = CatalogStore(spark, store_root or f"{work}/catalog")
     store.publish(result.catalog(stored), gate_against(quality.catalog_integrity_report(stored)))
@@ -165,7 +165,7 @@ def import_catalog_full(spark: SparkSession, folder: str,
     """Build a new catalog from all workbooks, publish it, and return one row
     per staged value with its characteristic's and family's metadata."""
     work = work_dir(spark, "full-load")
-    staged = _staged(spark, folder).materialized(f"{work}/staged")
+    staged = _staged_once(spark, folder, "full-clean").materialized(f"{work}/staged")
     store = CatalogStore(spark, store_root or f"{work}/catalog")
     store.publish(merge.full_catalog(staged), gate_against(None))
     cat = store.read()

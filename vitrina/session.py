@@ -18,13 +18,18 @@ from pyspark.sql import SparkSession
 _CONF = "spark.checkpoint.dir"
 
 
+_PRIVATE_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared working folder of this session, created when unset."""
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="vitrina-")
-        spark.conf.set(_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+        key = id(spark.sparkContext)
+        if key not in _PRIVATE_ROOTS:
+            _PRIVATE_ROOTS[key] = tempfile.mkdtemp(prefix="vitrina-")
+            spark.sparkContext.setCheckpointDir(_PRIVATE_ROOTS[key])
+        return _PRIVATE_ROOTS[key]
     return root.rstrip("/")
 
 

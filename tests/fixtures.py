@@ -9,7 +9,8 @@ from vitrina.sources.tables import Catalog
 
 
 def edge_catalog(spark) -> Catalog:
-    """A childless category, an empty subcategory, an entity without objects,
+    """A catalog made up for the test: a childless category, an empty
+    subcategory, an entity without objects,
     one without taxonomy, a declared but unused characteristic, and values
     '0', '' and a name with '%'."""
     c = spark.createDataFrame([(1, "Attic"), (2, "Tools")], schemas.CATEGORIES)

@@ -10,7 +10,8 @@ from vitrina.schemas import SHEET_ROWS
 
 
 def golden_sheet(spark, source="book.xlsx"):
-    """A small workbook: header, preamble (with a blank row among it), then data."""
+    """A small workbook made up for the test: header, preamble (with a blank
+    row among it), then data."""
     cells = {
         1: {"c1": "Наименование", "c5": "Характеристика"},
         2: {"c1": "Шапка тип 1", "c6": "мин", "c7": "макс"},

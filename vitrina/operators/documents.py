@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina import schemas
 from vitrina.functions import text
 from vitrina.operators import ordered
 from vitrina.operators.views import (entity_taxonomy, object_rows, unique_objects,

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from vitrina.operators.views import standing_values, unique_objects
 from vitrina.sources.tables import Catalog
 
-# Up to this many distinct values a facet is counted exactly; beyond it a
-# sketch estimates the count.
+# Up to this many distinct values a facet must be counted exactly; facets
+# the sketch estimates below EXACT_BELOW are counted exactly, larger ones
+# keep the sketch's estimate.
 EXACT_DISTINCT_LIMIT = 100
+EXACT_BELOW = 2000
 SKETCH_RSD = 0.01
 
 
@@ -65,8 +67,8 @@ def approx_facet_cardinality(cat: Catalog, exact_limit: int = EXACT_DISTINCT_LIM
         "entity_id", "characteristic_id", "value")
     est = vals.groupBy("entity_id", "characteristic_id").agg(
         F.approx_count_distinct("value", rsd).alias("est"))
-    small = est.where(F.col("est") <= F.lit(2 * exact_limit)).select("entity_id",
-                                                                    "characteristic_id")
+    small = est.where(F.col("est") <= F.lit(max(2 * exact_limit, EXACT_BELOW))).select(
+        "entity_id", "characteristic_id")
     exact = (vals.join(small, ["entity_id", "characteristic_id"], "left_semi").distinct()
              .groupBy("entity_id", "characteristic_id").agg(F.count("*").alias("exact")))
     names = entity_characteristic_names(cat)

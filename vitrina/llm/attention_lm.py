@@ -30,7 +30,7 @@ _CLASS = 64
 _WIDTH = 32
 _REACH = 32
 _FREQUENT = 1 << 18
-_BATCH = 512
+_BATCH = 64
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -92,39 +92,45 @@ class AttentionModel:
         also the gradient of the mean negative log probability.
         """
         w, n = self.weights, len(context)
-        x = w["embed"][context]
+        x = w["embed"].take(context, 0)
         own = x[:, _REACH:]
-        q, k, v = own @ w["q"], x @ w["k"], x @ w["v"]
-        scores = q @ k.transpose(0, 2, 1) / np.float32(_WIDTH**0.5) + self._bias()
-        scores -= scores.max(2, keepdims=True)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(2, keepdims=True)
-        mixed = (own + scores @ v).reshape(-1, _WIDTH)
+        q, k, v = own @ w["q"] / np.float32(_WIDTH**0.5), x @ w["k"], x @ w["v"]
+        scores = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
+        scores += self._bias()
+        total = _exponentials(scores)[..., None]
+        mixed = (own + scores @ v / total).reshape(-1, _WIDTH)
         hidden = np.maximum(mixed @ w["hide"], 0)
         out = (mixed + hidden @ w["show"])[use.reshape(-1)]
-        wanted = targets[use].astype(np.int64)
-        group, member = np.divmod(wanted, _CLASS)
 
-        logp, slope = _log_softmax(out @ w["classes"] + w["class_bias"], group, learn)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(_IDS // _CLASS + 1))
-        grad = {name: np.zeros_like(a) for name, a in w.items()} if learn else {}
-        back = slope @ w["classes"].T if learn else None
+        # First the class of each target, then the member of the class, with targets sorted by class.
+        wanted = targets[use].astype(np.int64)
+        order = np.argsort(wanted // _CLASS, kind="stable")
+        out, (group, member) = out[order], np.divmod(wanted[order], _CLASS)
+        cuts = np.searchsorted(group, np.arange(_IDS // _CLASS + 1))
+        inner = w["member_bias"][group]
         for c in range(_IDS // _CLASS):
-            rows = order[cuts[c] : cuts[c + 1]]
-            if len(rows):
-                part, inner = _log_softmax(out[rows] @ w["members"][c] + w["member_bias"][c], member[rows], learn)
-                logp[rows] += part
-                if learn:
-                    grad["members"][c] = out[rows].T @ inner
-                    grad["member_bias"][c] = inner.sum(0)
-                    back[rows] += inner @ w["members"][c].T
+            part = slice(cuts[c], cuts[c + 1])
+            inner[part] += out[part] @ w["members"][c]
+        outer = out @ w["classes"] + w["class_bias"]
+        logp = np.empty(len(wanted), np.float32)
+        logp[order] = _log_softmax(outer, group, learn) + _log_softmax(inner, member, learn)
         result = np.zeros(targets.shape, np.float32)
         result[use] = logp
         if not learn:
-            return result, grad
+            return result, {}
 
-        grad["classes"], grad["class_bias"] = out.T @ slope, slope.sum(0)
+        # From here on ``outer`` and ``inner`` hold the loss's slope in the scores.
+        grad = {name: np.zeros_like(a) for name, a in w.items()}
+        back = np.empty_like(out)
+        sorted_back = outer @ w["classes"].T
+        for c in range(_IDS // _CLASS):
+            part = slice(cuts[c], cuts[c + 1])
+            grad["members"][c] = out[part].T @ inner[part]
+            grad["member_bias"][c] = inner[part].sum(0)
+            sorted_back[part] += inner[part] @ w["members"][c].T
+        back[order] = sorted_back
+        scores /= total
+        grad["classes"], grad["class_bias"] = out.T @ outer, outer.sum(0)
         above = np.zeros_like(mixed)
         above[use.reshape(-1)] = back
         grad["show"] = hidden.T @ above
@@ -134,10 +140,9 @@ class AttentionModel:
         dv = scores.transpose(0, 2, 1) @ above
         ds = above @ v.transpose(0, 2, 1)
         ds = scores * (ds - (ds * scores).sum(2, keepdims=True))
-        total = ds.sum(0)
-        grad["near"] = np.array([np.trace(total, offset=_REACH - d) for d in range(_REACH)], np.float32)
-        ds /= np.float32(_WIDTH**0.5)
-        dq, dk = ds @ k, ds.transpose(0, 2, 1) @ q
+        summed = ds.sum(0)
+        grad["near"] = np.array([np.trace(summed, offset=_REACH - d) for d in range(_REACH)], np.float32)
+        dq, dk = ds @ k / np.float32(_WIDTH**0.5), ds.transpose(0, 2, 1) @ q
         flat = x.reshape(-1, _WIDTH)
         grad["q"] = own.reshape(-1, _WIDTH).T @ dq.reshape(-1, _WIDTH)
         grad["k"], grad["v"] = flat.T @ dk.reshape(-1, _WIDTH), flat.T @ dv.reshape(-1, _WIDTH)
@@ -153,19 +158,21 @@ class AttentionModel:
         return np.where(seen, self.weights["near"][distance.clip(0, _REACH - 1)], np.float32(-1e9))
 
 
-def _log_softmax(scores: np.ndarray, wanted: np.ndarray, learn: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log probability of the wanted column, and the loss's slope in the scores."""
+def _exponentials(scores: np.ndarray) -> np.ndarray:
+    """Replaces scores by their exponentials; returns the sums over the last axis."""
+    np.exp(np.minimum(scores, np.float32(60), out=scores), out=scores)
+    return scores @ np.ones(scores.shape[-1], scores.dtype)
+
+
+def _log_softmax(scores: np.ndarray, wanted: np.ndarray, learn: bool) -> np.ndarray:
+    """Log probability of the wanted column; ``learn`` turns scores into the loss's slope."""
     rows = np.arange(len(scores))
-    scores -= scores.max(1, keepdims=True)
-    picked = scores[rows, wanted]
-    np.exp(scores, out=scores)
-    total = scores.sum(1)
-    logp = picked - np.log(total)
-    if not learn:
-        return logp, None
-    scores /= total[:, None]
-    scores[rows, wanted] -= 1
-    return logp, scores
+    picked = np.minimum(scores[rows, wanted], np.float32(60))
+    total = _exponentials(scores)
+    if learn:
+        scores /= total[:, None]
+        scores[rows, wanted] -= 1
+    return picked - np.log(total)
 
 
 def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -180,7 +187,7 @@ def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return context, targets, use
 
 
-def fit(context: np.ndarray, targets: np.ndarray, use: np.ndarray, steps: int = 1500, seed: int = 0) -> AttentionModel:
+def fit(context: np.ndarray, targets: np.ndarray, use: np.ndarray, steps: int = 3000, seed: int = 0) -> AttentionModel:
     """Trains by Adam on random batches of windows."""
     model, draw = AttentionModel.fresh(seed), np.random.default_rng(seed)
     first = {n: np.zeros_like(a) for n, a in model.weights.items()}
@@ -196,7 +203,7 @@ def fit(context: np.ndarray, targets: np.ndarray, use: np.ndarray, steps: int =
     return model
 
 
-def train(docs: DataFrame, vocabulary: str, sample: int = 3000, steps: int = 1500) -> AttentionModel:
+def train(docs: DataFrame, vocabulary: str, sample: int = 3000, steps: int = 3000) -> AttentionModel:
     """Learns from about ``sample`` texts of ``docs`` (doc_id, text), picked by a hash."""
     count = docs.count()
     below = int(min(1.0, sample / max(1, count)) * (1 << 30))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,11 +171,24 @@ def _linked(ids: list[int], sides: list[int], sets: list[np.ndarray], percent: i
     return [(ids[i], ranked[label[i]], int(degree[i])) for i in np.flatnonzero(degree)]
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """(doc_id, text) with compressed texts, as they are moved twice."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=3)
+        for batch in small_batches(batches):
+            found = [packer.compress(t) if t else None for t in texts(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "text"])
+
+    return docs.mapInArrow(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text binary")
+
+
 def _open_groups(members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links of all group pairs; rows (pair, side, set_id, text) come sorted by pair."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, now, held, out = WordHashes(), None, {}, []
+        unpacker = zstandard.ZstdDecompressor()
 
         def close() -> None:
             if len(held) > 1:
@@ -182,11 +196,11 @@ def _open_groups(members: DataFrame, shingle: int, percent: int) -> DataFrame:
                 out.extend(_linked(ids, [held[i][0] for i in ids], [held[i][1] for i in ids], percent))
 
         for batch in small_batches(batches):
-            for pair, side, own, text in zip(*(batch.column(c).to_pylist() for c in ("pair", "side", "set_id")), texts(batch.column("text")), strict=True):
+            for pair, side, own, text in zip(*(batch.column(c).to_pylist() for c in ("pair", "side", "set_id", "text")), strict=True):
                 if pair != now:
                     close()
                     now, held = pair, {}
-                found = shingle_set(known.of((text or b"").lower().split()), shingle)
+                found = shingle_set(known.of(unpacker.decompress(text).lower().split() if text else []), shingle)
                 if own not in held and len(found) and _set_id(found) == own:
                     held[own] = (side, found)
             if len(out) > 10_000:
@@ -241,7 +255,7 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) ->
 
     first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = groups.join(first, "set_id").join(sides, "group").select("doc_id", "set_id", "pair", "side")
-    links = materialize(_open_groups(wanted.join(docs, "doc_id"), shingle, percent), work_dir(spark, "links"))
+    links = materialize(_open_groups(wanted.join(_packed(docs), "doc_id"), shingle, percent), work_dir(spark, "links"))
 
     roots = connected_components(links.select("a", "b"))
     degrees = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))

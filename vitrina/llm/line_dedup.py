@@ -33,9 +33,9 @@ def _rarity(lines: DataFrame, shingle: int) -> Column:
     return F.lit(ranks)
 
 
-def _tokens(rarity: Column, shingle: int) -> Column:
-    """The distinct tokens of ``line``, rarest first."""
-    ranked = F.transform(shingle_hashes(F.col("line"), shingle), lambda t: F.get(rarity, F.pmod(t, F.lit(_RARITY_SLOTS)).cast("int")) * F.lit(1 << 58) + F.shiftrightunsigned(t, 6))
+def _tokens(line: Column, rarity: Column, shingle: int) -> Column:
+    """The distinct tokens of a line, rarest first."""
+    ranked = F.transform(shingle_hashes(line, shingle), lambda t: F.get(rarity, F.pmod(t, F.lit(_RARITY_SLOTS)).cast("int")) * F.lit(1 << 58) + F.shiftrightunsigned(t, 6))
     return F.sort_array(ranked)
 
 
@@ -44,26 +44,28 @@ def repeated_lines(lines: DataFrame, shingle: int = 5, percent: int = 75) -> Dat
     spark = lines.sparkSession
     rarity = _rarity(lines, shingle)
     size, need = F.size("tokens"), F.expr(f"(size(tokens) * {percent} + 99) div 100")
-    prefix = lines.select("key", _tokens(rarity, shingle).alias("tokens")).select("key", F.explode(F.slice("tokens", F.lit(1), (size - need + 1).cast("int"))).alias("token"))
+    prefix = lines.select("key", _tokens(F.col("line"), rarity, shingle).alias("tokens")).select("key", F.explode(F.slice("tokens", F.lit(1), (size - need + 1).cast("int"))).alias("token"))
     entries = prefix.repartition("token")
-    common = entries.groupBy("token").agg(F.count("*").alias("times")).where("times > 1")
-    hits = materialize(entries.join(common.hint("shuffle_hash"), "token"), work_dir(spark, "line-hits"))
+    common = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("times")).where("low <> high")
+    hits = materialize(entries.join(common.select("token", "times").hint("shuffle_hash"), "token"), work_dir(spark, "line-hits"))
 
     leaders = hits.groupBy("key").agg(F.max(F.struct("times", "token"))["token"].alias("leader"))
     wide = leaders.groupBy("leader").agg(F.ceil(F.count("*") / _GROUP).alias("parts"))
     grouped = leaders.join(wide, "leader").select("key", F.xxhash64("leader", F.expr("pmod(key, parts)")).alias("group"))
     members = materialize(grouped, work_dir(spark, "line-groups"))
     matrix = hits.join(members, "key").select("token", "group").distinct().repartition("token")
-    pairs = matrix.join(matrix.withColumnRenamed("group", "second"), "token").where("group <= second").select("group", "second").distinct()
-
-    texts = lines.join(members, "key").select("group", F.struct("key", "first", _tokens(rarity, shingle).alias("tokens")).alias("x"))
-    groups = materialize(texts.groupBy("group").agg(F.collect_list("x").alias("members")), work_dir(spark, "line-sets"))
-    met = pairs.join(groups, "group").join(groups.select(F.col("group").alias("second"), F.col("members").alias("others")), "second")
-    # Length filter, then the overlap of the tokens decides.
-    alike = f"""a.first > b.first and 100 * least(size(a.tokens), size(b.tokens)) >= {percent} * greatest(size(a.tokens), size(b.tokens))
+    across = matrix.join(matrix.withColumnRenamed("group", "second"), "token").where("group < second").select("group", "second").distinct()
+    within = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("second"))
+    sides = across.unionByName(within).select(F.xxhash64("group", "second").alias("pair"), (F.col("group") == F.col("second")).alias("alone"), F.explode(F.array_distinct(F.array("group", "second"))).alias("group"))
+
+    met = members.join(sides, "group").join(lines, "key").groupBy("pair", "alone").agg(F.collect_list(F.struct("group", "key", "first", "line")).alias("x"))
+    met = met.select("alone", F.transform("x", lambda m: F.struct(m["group"].alias("group"), m["key"].alias("key"), m["first"].alias("first"), _tokens(m["line"], rarity, shingle).alias("tokens"))).alias("x"))
+    # The length filter, then the overlap of the tokens.
+    alike = f"""a.first > b.first and (alone or a.group <> b.group)
+        and 100 * least(size(a.tokens), size(b.tokens)) >= {percent} * greatest(size(a.tokens), size(b.tokens))
         and (100 + {percent}) * size(array_intersect(a.tokens, b.tokens)) >= {percent} * (size(a.tokens) + size(b.tokens))"""
-    later = f"transform(filter({{0}}, a -> exists({{1}}, b -> {alike})), a -> a.key)"
-    return met.select(F.explode(F.expr(f"concat({later.format('members', 'others')}, if(group = second, array(), {later.format('others', 'members')}))")).alias("key")).distinct()
+    # The one-element array keeps the tokens from being computed anew for each comparison.
+    return met.select(F.explode(F.expr(f"transform(array(x), y -> transform(filter(y, a -> exists(y, b -> {alike})), a -> a.key))[0]")).alias("key")).distinct()
 
 
 def dedup_lines(docs: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:

@@ -25,7 +25,8 @@ from vitrina.session import materialize, work_dir
 
 _COUNTER_BITS = 20
 _BLOCKS = 64
-_GROUP = 128
+_GROUP = 512
+_GROUP_SHINGLES = 1 << 18
 _COLUMNS = 4096
 
 
@@ -242,8 +243,9 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) ->
     common = entries.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("times")).where("low <> high")
     hits = materialize(entries.join(common.select("token", "times").hint("shuffle_hash"), "token"), work_dir(spark, "hits"))
 
-    leaders = hits.groupBy("set_id").agg(F.max(F.struct("times", "token"))["token"].alias("leader"))
-    wide = leaders.groupBy("leader").agg(F.ceil(F.count("*") / _GROUP).alias("parts"))
+    first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
+    leaders = hits.groupBy("set_id").agg(F.max(F.struct("times", "token"))["token"].alias("leader")).join(first.select("set_id", "size"), "set_id")
+    wide = leaders.groupBy("leader").agg(F.ceil(F.greatest(F.count("*") / _GROUP, F.sum("size") / _GROUP_SHINGLES)).alias("parts"))
     groups = materialize(leaders.join(wide, "leader").select("set_id", F.xxhash64("leader", F.expr("pmod(set_id, parts)")).alias("group")), work_dir(spark, "groups"))
 
     matrix = hits.join(groups, "set_id").select("token", "group").distinct().repartition("token")
@@ -253,7 +255,6 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) ->
     pairs = across.unionByName(within).withColumn("pair", F.xxhash64("group", "second"))
     sides = pairs.select("pair", F.explode(F.expr("if(group = second, array(struct(group, 0 as side)), array(struct(group, 0 as side), struct(second as group, 1 as side)))")).alias("x")).select("pair", "x.*")
 
-    first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = groups.join(first, "set_id").join(sides, "group").select("doc_id", "set_id", "pair", "side")
     links = materialize(_open_groups(wanted.join(_packed(docs), "doc_id"), shingle, percent), work_dir(spark, "links"))
 

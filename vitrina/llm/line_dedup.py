@@ -17,7 +17,7 @@ from vitrina.llm.fingerprints import SPACE, shingle_hashes
 from vitrina.session import materialize, work_dir
 
 _RARITY_SLOTS = 1 << 14
-_GROUP = 64
+_GROUP = 512
 
 
 def _rarity(lines: DataFrame, shingle: int) -> Column:

@@ -1,5 +1,7 @@
 """Sketch-based counts stay within their promised tolerance of exact counts."""
 
+from pyspark.sql import functions as F
+
 from vitrina.operators import facets, taxonomy
 from vitrina.sources.tables import read_catalog
 
@@ -24,5 +26,14 @@ def test_approx_facet_cardinality(spark, sf01):
            for r in facets.approx_facet_cardinality(cat).collect()}
     for key, est in got.items():
         n = exact.get(key, 0)
-        assert est == n if n <= facets.EXACT_DISTINCT_LIMIT else abs(est - n) <= 0.05 * n
+        assert est == n if n <= 100 else abs(est - n) <= 0.05 * n
     assert len(got) == facets.entity_characteristic_names(cat).count()
+
+
+def test_sketch_is_exact_for_small_and_close_for_large_groups(spark):
+    sizes = {"a": 100, "b": 5_000, "c": 100_000}
+    rows = spark.range(100_000).selectExpr("id", "explode(array('a', 'b', 'c')) AS g").where(
+        "g = 'c' OR id < 5000 AND g = 'b' OR id < 100")
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("id", facets.SKETCH_SIZE))
+    got = {r.g: r.n for r in rows.groupBy("g").agg(sketch.alias("n")).collect()}
+    assert got["a"] == 100 and got["b"] == 5_000 and abs(got["c"] - sizes["c"]) <= 0.05 * sizes["c"]

@@ -39,3 +39,12 @@ def test_positions_match_row_number(spark):
     assert {(r.g, r.o): r.x for r in got.collect()} == expected
     whole = ordered.positions(df, [], ["g", "o"], "x", num_slices=5)
     assert sorted(r.x for r in whole.collect()) == list(range(1, df.count() + 1))
+
+
+def test_positions_of_many_rows(spark):
+    """More rows than a range partitioning samples, with a further column read from the result."""
+    rows = spark.range(150_000).selectExpr("id % 3 AS g", "md5(CAST(id AS STRING)) AS k", "id", "repeat('x', 20) AS more")
+    got = ordered.positions(rows, ["g"], ["k", "id"], "at", num_slices=16)
+    right = F.row_number().over(Window.partitionBy("g").orderBy("k", "id"))
+    assert got.withColumn("right", right).where("at <> right OR more IS NULL").count() == 0
+    assert got.count() == 150_000

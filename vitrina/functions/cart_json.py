@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_NUMERIC_PREFIXES = ("DECIMAL", "DOUBLE", "FLOAT")
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
-_OBJECT_ID_TEXT = r"^-?[0-9]+$"
+_SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
+_OBJECT_ID_TEXT = r"^-?[0-9]+\z"
 _EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
 

@@ -9,12 +9,8 @@ from pyspark.sql import functions as F
 from vitrina.operators.views import standing_values, unique_objects
 from vitrina.sources.tables import Catalog
 
-# Up to this many distinct values a facet must be counted exactly; facets
-# the sketch estimates below EXACT_BELOW are counted exactly, larger ones
-# keep the sketch's estimate.
-EXACT_DISTINCT_LIMIT = 100
-EXACT_BELOW = 2000
-SKETCH_RSD = 0.01
+# Binary logarithm of the distinct-count sketch's size; smaller counts are exact.
+SKETCH_SIZE = 14
 
 
 def entity_characteristic_names(cat: Catalog) -> DataFrame:
@@ -54,28 +50,15 @@ def facet_panel(cat: Catalog) -> DataFrame:
                     F.coalesce("values", F.array().cast("array<string>")).alias("values")))
 
 
-def approx_facet_cardinality(cat: Catalog, exact_limit: int = EXACT_DISTINCT_LIMIT,
-                             rsd: float = SKETCH_RSD) -> DataFrame:
-    """Distinct non-NULL values per characteristic: a sketch for large
-    facets, an exact count where the sketch says the facet is small.
-
-    Only the values of small facets are de-duplicated exactly (a semi-join
-    to the small facets first), so the exact pass never shuffles the big
-    facets' values.
-    """
-    vals = _entity_values(cat).where(F.col("value").isNotNull()).select(
-        "entity_id", "characteristic_id", "value")
-    est = vals.groupBy("entity_id", "characteristic_id").agg(
-        F.approx_count_distinct("value", rsd).alias("est"))
-    small = est.where(F.col("est") <= F.lit(max(2 * exact_limit, EXACT_BELOW))).select(
-        "entity_id", "characteristic_id")
-    exact = (vals.join(small, ["entity_id", "characteristic_id"], "left_semi").distinct()
-             .groupBy("entity_id", "characteristic_id").agg(F.count("*").alias("exact")))
-    names = entity_characteristic_names(cat)
-    return (names.join(est, ["entity_id", "characteristic_id"], "left")
-            .join(exact, ["entity_id", "characteristic_id"], "left")
+def approx_facet_cardinality(cat: Catalog, size: int = SKETCH_SIZE) -> DataFrame:
+    """Distinct non-NULL values per characteristic, from one mergeable sketch
+    each. The sketch takes hashes, because it leaves out empty strings."""
+    value = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
+    est = _entity_values(cat).groupBy("entity_id", "characteristic_id").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, size)).alias("est"))
+    return (entity_characteristic_names(cat).join(est, ["entity_id", "characteristic_id"], "left")
             .select("entity_id", "characteristic_id",
-                    F.coalesce("exact", "est", F.lit(0)).cast("double").alias("approx_distinct")))
+                    F.coalesce("est", F.lit(0)).cast("double").alias("approx_distinct")))
 
 
 def catalog_completeness(cat: Catalog) -> DataFrame:

@@ -26,11 +26,6 @@ CLEAN_COLUMNS = ["source", "row_no", "entity", "object", "characteristic", "valu
                  "unit", "data_type", "category", "subcategory"]
 
 
-def unique_rows(sheet: DataFrame) -> DataFrame:
-    """A row delivered twice is one row: (source, row_no) identifies it."""
-    return sheet.dropDuplicates(["source", "row_no"])
-
-
 def drop_header_and_blanks(sheet: DataFrame) -> DataFrame:
     return sheet.where(
         (F.col("row_no") != F.lit(HEADER_ROW)) & F.coalesce(*[F.col(c) for c in SHEET_CELLS]).isNotNull()

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.session import materialize, work_dir
+
 # Rows of one group per ordered slice. Slices are cut by value of the order
 # key, so a slice never holds more rows than this when the key is dense.
 DEFAULT_SLICE_WIDTH = 1 << 18
@@ -67,17 +69,20 @@ def positions(
     (which must order the group's rows totally).
 
     Rows are range-partitioned on (group, order), so a big group spreads
-    over many contiguous slices. Each slice numbers its rows locally; a
-    per-(group, slice) count summary gives every slice its offset.
+    over many contiguous slices. The sliced rows are written once, because
+    each range partitioning samples boundaries of its own. Each slice numbers
+    its rows locally; a per-(group, slice) count summary gives every slice
+    its offset.
     """
     g = list(group_cols)
     o = list(order_cols)
     spark = df.sparkSession
     n = num_slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *g, *o).withColumn("_slice", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *g, *o).withColumn("_slice", F.spark_partition_id()),
+                         work_dir(spark, "slices"))
     w = Window.partitionBy(*g, "_slice").orderBy(*o)
     local = ranged.withColumn("_lr", F.row_number().over(w))
-    counts = local.groupBy(*g, "_slice").agg(F.count("*").alias("_n"))
+    counts = ranged.groupBy(*g, "_slice").agg(F.count("*").alias("_n"))
     w_off = (Window.partitionBy(*g).orderBy("_slice")
              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*g, "_slice",

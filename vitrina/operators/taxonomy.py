@@ -16,11 +16,9 @@ from vitrina.operators import ordered
 from vitrina.operators.views import entity_taxonomy, subcategory_names, unique_objects
 from vitrina.sources.tables import Catalog
 
-# Relative standard deviation of the distinct-count sketch. Estimates then
-# stay well within a few percent of the exact count.
-SKETCH_RSD = 0.01
-# Below this estimated size a subcategory is counted exactly.
-EXACT_BELOW = 2000
+# Binary logarithm of the distinct-count sketch's size. Counts below half that
+# size are exact; larger ones stay well within a few percent.
+SKETCH_SIZE = 14
 
 
 def taxonomy_rows(cat: Catalog) -> DataFrame:
@@ -123,25 +121,17 @@ def lead_entity(cat: Catalog) -> DataFrame:
                     F.col("f.n").alias("entity_name")))
 
 
-def approx_subcategory_counts(cat: Catalog, rsd: float = SKETCH_RSD,
-                              exact_below: int = EXACT_BELOW) -> DataFrame:
-    """subcategory_counts from a mergeable distinct-count sketch per
-    subcategory. Where the sketch says a subcategory is small, its objects
-    are de-duplicated exactly instead (a semi-join keeps that pass to the
-    small subcategories), because a sketch's error is a whole object or more
-    on small counts."""
+def approx_subcategory_counts(cat: Catalog, size: int = SKETCH_SIZE) -> DataFrame:
+    """subcategory_counts from one mergeable distinct-count sketch per
+    subcategory."""
     ents = cat.entities.select(F.col("id").alias("entity_id"), "subcategory_id")
     objs = cat.objects.select(F.col("id").alias("object_id"), "entity_id")
-    placed = objs.join(ents, "entity_id", "inner")
-    est = placed.groupBy("subcategory_id").agg(F.approx_count_distinct("object_id", rsd).alias("est"))
-    small = est.where(F.col("est") <= F.lit(exact_below)).select("subcategory_id")
-    exact = (placed.join(small, "subcategory_id", "left_semi")
-             .select("subcategory_id", "object_id").distinct()
-             .groupBy("subcategory_id").agg(F.count("*").alias("exact")))
+    est = (objs.join(ents, "entity_id", "inner").groupBy("subcategory_id")
+           .agg(F.theta_sketch_estimate(F.theta_sketch_agg("object_id", size)).alias("est")))
     subs = subcategory_names(cat).where(F.col("category").isNotNull())
-    counted = (subs.join(est, "subcategory_id", "left").join(exact, "subcategory_id", "left")
+    counted = (subs.join(est, "subcategory_id", "left")
                .select("category", "subcategory",
-                       F.coalesce("exact", "est", F.lit(0)).cast("double").alias("approx_count")))
+                       F.coalesce("est", F.lit(0)).cast("double").alias("approx_count")))
     empty = _childless_categories(cat).select(
         F.col("name").alias("category"), F.lit(None).cast("string").alias("subcategory"),
         F.lit(0.0).alias("approx_count"))

@@ -19,10 +19,6 @@ def unique_objects(cat: Catalog) -> DataFrame:
     return cat.objects.dropDuplicates(["id"])
 
 
-def distinct_values(cat: Catalog) -> DataFrame:
-    return cat.object_values.dropDuplicates(["id"])
-
-
 def standing_values(cat: Catalog) -> DataFrame:
     """One value row per (object, characteristic): the one with the largest id.
 

@@ -4,12 +4,11 @@ Jobs that cut lineage, keep streaming checkpoints or publish catalog
 versions write under the shared folder the cluster names in
 ``spark.checkpoint.dir``. Only when that setting is absent (a laptop or a
 test run) does the library create a private temporary folder and register
-it as the checkpoint folder.
+it as the checkpoint folder; on a cluster it asks for the setting instead.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,6 +24,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared working folder of this session, created when unset."""
     root = spark.conf.get(_CONF, None) or spark.sparkContext.getConf().get(_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {_CONF} to a folder that all executors share")
         key = id(spark.sparkContext)
         if key not in _PRIVATE_ROOTS:
             _PRIVATE_ROOTS[key] = tempfile.mkdtemp(prefix="vitrina-")
@@ -38,20 +40,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be opened directly."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialize(df, path: str):
     """Write ``df`` as a Parquet table at ``path`` and read it back.
 

@@ -34,6 +34,8 @@ from vitrina import schemas
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COLUMNS = len(schemas.SHEET_CELLS)
+# A column that is read for nothing but whether the row is blank.
+_REMARK = 13
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
@@ -91,8 +93,6 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
             for pos, c in enumerate(row.iter(f"{_MAIN}c")):
                 ref = c.get("r")
                 col = column_index(_CELL_REF.match(ref).group(1)) if ref else pos
-                if col >= COLUMNS:
-                    continue
                 kind = c.get("t", "n")
                 v = c.find(f"{_MAIN}v")
                 if kind == "inlineStr":
@@ -108,7 +108,11 @@ def decode_workbook(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
                     value = v.text
                 else:
                     value = number_text(v.text)
-                cells[col] = value
+                if col < COLUMNS:
+                    cells[col] = value
+                elif value is not None and cells[_REMARK] is None:
+                    # Further cells only tell that the row is not blank.
+                    cells[_REMARK] = value
             row.clear()
             yield row_no, cells
 

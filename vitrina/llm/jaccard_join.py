@@ -216,6 +216,28 @@ def _open_groups(members: DataFrame, shingle: int, percent: int) -> DataFrame:
     return members.repartition("pair").sortWithinPartitions("pair").mapInArrow(compare, "a long, b long, links long")
 
 
+def _grouped(hits: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(set_id, group): similar sets together, in groups of bounded size.
+
+    A set follows its most common prefix shingle, and that one the most common
+    shingle met in the same sets, so variants of one text come together.
+    """
+    parts = F.ceil(F.greatest(F.sum("n") / _GROUP, F.sum("size") / _GROUP_SHINGLES))
+    tops = hits.groupBy("set_id").agg(F.max(F.struct("times", "token")).alias("top")).withColumn("leader", F.col("top.token"))
+    tops = materialize(tops.join(sizes, "set_id"), work_dir(hits.sparkSession, "leaders"))
+    leaders = tops.groupBy("leader").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    above = hits.join(tops, "set_id").groupBy(F.col("token").alias("leader")).agg(F.max("top")["token"].alias("family"))
+    step = materialize(above.join(leaders, "leader"), work_dir(hits.sparkSession, "leaders"))
+    for _ in range(2):
+        higher = step.select(F.col("leader").alias("family"), F.col("family").alias("next"))
+        step = step.join(higher, "family").select("leader", "n", "size", F.col("next").alias("family"))
+    step = materialize(step, work_dir(hits.sparkSession, "leaders"))
+    own = step.groupBy("leader").agg(parts.alias("own"))
+    shared = step.join(own.where("own = 1"), "leader").groupBy("family").agg(parts.alias("shared"))
+    plan = step.join(own, "leader").join(shared, "family", "left").select("leader", "own", F.xxhash64("family", F.expr("pmod(xxhash64(leader), shared)")).alias("bin"))
+    return tops.join(plan, "leader").select("set_id", F.when(F.col("own") > 1, F.xxhash64("leader", F.expr("pmod(set_id, own)"), F.lit(1))).otherwise(F.col("bin")).alias("group"))
+
+
 def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
     """Near-duplicate components of ``docs`` (doc_id, text).
 
@@ -244,18 +266,16 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) ->
     hits = materialize(entries.join(common.select("token", "times").hint("shuffle_hash"), "token"), work_dir(spark, "hits"))
 
     first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    leaders = hits.groupBy("set_id").agg(F.max(F.struct("times", "token"))["token"].alias("leader")).join(first.select("set_id", "size"), "set_id")
-    wide = leaders.groupBy("leader").agg(F.ceil(F.greatest(F.count("*") / _GROUP, F.sum("size") / _GROUP_SHINGLES)).alias("parts"))
-    groups = materialize(leaders.join(wide, "leader").select("set_id", F.xxhash64("leader", F.expr("pmod(set_id, parts)")).alias("group")), work_dir(spark, "groups"))
-
-    matrix = hits.join(groups, "set_id").select("token", "group").distinct().repartition("token")
-    other = matrix.select("token", F.col("group").alias("second"))
-    across = matrix.join(other, "token").where("group < second").select("group", "second").distinct()
-    within = groups.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("second"))
-    pairs = across.unionByName(within).withColumn("pair", F.xxhash64("group", "second"))
-    sides = pairs.select("pair", F.explode(F.expr("if(group = second, array(struct(group, 0 as side)), array(struct(group, 0 as side), struct(second as group, 1 as side)))")).alias("x")).select("pair", "x.*")
-
-    wanted = groups.join(first, "set_id").join(sides, "group").select("doc_id", "set_id", "pair", "side")
+    groups = materialize(_grouped(hits, first.select("set_id", "size")), work_dir(spark, "groups"))
+
+    # A set meets another group only if that group holds one of its prefix shingles.
+    entry = hits.join(groups, "set_id").select("token", "set_id", "group").repartition("token")
+    matrix = entry.groupBy("token", "group").agg(F.max("set_id").alias("any")).select("token", F.col("group").alias("other"))
+    across = entry.join(matrix, "token").where("group <> other").select("set_id", "group", "other").distinct()
+    across = across.select("set_id", F.xxhash64(F.least("group", "other"), F.greatest("group", "other")).alias("pair"), F.expr("int(group > other)").alias("side"))
+    crowded = groups.groupBy("group").count().where("count > 1").select("group")
+    within = groups.join(crowded, "group").select("set_id", F.xxhash64("group").alias("pair"), F.lit(0).alias("side"))
+    wanted = across.unionByName(within).join(first.select("set_id", "doc_id"), "set_id")
     links = materialize(_open_groups(wanted.join(_packed(docs), "doc_id"), shingle, percent), work_dir(spark, "links"))
 
     roots = connected_components(links.select("a", "b"))

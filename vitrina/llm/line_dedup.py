@@ -2,9 +2,8 @@
 
 An exact set-similarity join: a line's tokens are its word shingles, ordered
 by rarity. Two lines that reach the threshold share a token among the first
-few of each (the prefix), have similar lengths, and leave enough tokens after
-the first common one. Lines with a shared prefix token meet in small groups,
-so no table of line pairs is ever made.
+few of each (the prefix) and have similar lengths. Lines with a shared prefix
+token meet in small groups, so no table of line pairs is ever made.
 """
 
 from __future__ import annotations

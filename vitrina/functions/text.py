@@ -79,7 +79,7 @@ def like_escapes(pattern) -> Column:
     backslash, so escape pairs are read left to right and the backslash is
     dropped before ordinary characters, which are literal anyway.
     """
-    return F.regexp_replace(_c(pattern), r"(\\[%_\\])|\\(.)", "$1$2")
+    return F.regexp_replace(_c(pattern), r"(?s)(\\[%_\\])|\\(.)", "$1$2")
 
 
 def is_link(value) -> Column:

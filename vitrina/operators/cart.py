@@ -194,6 +194,7 @@ def lookup_objects(cat: Catalog, parsed: DataFrame) -> DataFrame:
             .select("id", "entity_id", "name"))
 
 
-def cart_documents(cat: Catalog, lines: DataFrame) -> DataFrame:
-    """Per session, documents of the entities in its final cart."""
-    return documents_for_objects(cat, lines.select("session_id", "object_id"), ["session_id"])
+def cart_documents(cat: Catalog, lines: DataFrame, with_quantity: bool = False) -> DataFrame:
+    """Per session, documents of the entities in its final cart; with
+    ``with_quantity`` each variant also tells how many are in the cart."""
+    return documents_for_objects(cat, lines, ["session_id"], ["quantity"] if with_quantity else [])

@@ -8,13 +8,15 @@ Catalyst cannot push a predicate through ``collect_list``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.functions import text
 from vitrina.operators import ordered
 from vitrina.operators.views import (entity_taxonomy, object_rows, unique_objects,
-                                     valued_rows)
+                                     valued_rows, with_children)
 from vitrina.sources.tables import Catalog
 
 def empty_map():
@@ -41,10 +43,8 @@ def attribute_maps(cat: Catalog, objects: DataFrame | None = None) -> DataFrame:
     """object_id -> map(characteristic_id -> (name, value, unit)) over
     declared characteristics with a shown value; '' for a missing unit.
     Objects without such values are absent here (callers default to {})."""
-    rows = valued_rows(cat).where(F.col("characteristic_name").isNotNull()
-                                  & _shown(F.col("value")))
-    if objects is not None:
-        rows = rows.join(objects.select("object_id"), "object_id", "left_semi")
+    rows = valued_rows(cat, objects).where(F.col("characteristic_name").isNotNull()
+                                           & _shown(F.col("value")))
     entry = F.struct(
         F.col("characteristic_id").alias("key"),
         F.struct(F.col("characteristic_name").alias("name"), F.col("value").alias("value"),
@@ -80,7 +80,7 @@ def valued_characteristics(cat: Catalog, objects: DataFrame, keys: list[str]) ->
     """Per ``keys`` group of ``objects`` (object_id plus keys), the distinct
     declared characteristics reached through the objects' value rows, sorted
     by id. De-duplication happens before collecting, map-side."""
-    rows = (valued_rows(cat).where(F.col("characteristic_name").isNotNull())
+    rows = (valued_rows(cat, objects).where(F.col("characteristic_name").isNotNull())
             .join(objects.select("object_id", *keys), "object_id", "inner")
             .dropDuplicates([*keys, "characteristic_id"]))
     return rows.groupBy(*keys).agg(
@@ -101,16 +101,17 @@ def _by_name_then_id(a: Column, b: Column) -> Column:
             .when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1).otherwise(0))
 
 
-def nest_objects(objects_with_maps: DataFrame, keys: list[str], with_unit: bool = True) -> DataFrame:
-    """Group (keys, object_id, object_name, characteristics_info) rows into a
-    name-ordered array of (id, name, characteristics_info) per key."""
-    item = F.struct(F.col("object_id").alias("id"), F.col("object_name").alias("name"),
+def nest_objects(objects_with_maps: DataFrame, keys: list[str],
+                 details: Sequence[str] = ()) -> DataFrame:
+    """Group (keys, object_id, object_name, details, characteristics_info) rows
+    into a name-ordered array of (id, name, details, characteristics_info) per key."""
+    item = F.struct(F.col("object_id").alias("id"), F.col("object_name").alias("name"), *details,
                     F.col("characteristics_info").alias("characteristics_info"))
     return objects_with_maps.groupBy(*keys).agg(
         F.array_sort(F.collect_list(item), _by_name_then_id).alias("objects"))
 
 
-def _objects_with_maps(cat: Catalog, objects: DataFrame) -> DataFrame:
+def objects_with_maps(cat: Catalog, objects: DataFrame) -> DataFrame:
     maps = attribute_maps(cat, objects)
     return (objects.join(maps, "object_id", "left")
             .withColumn("characteristics_info",
@@ -126,7 +127,7 @@ def entity_documents(cat: Catalog, entity_ids: DataFrame | None = None) -> DataF
         ids = entity_ids.select("entity_id")
         et = et.join(ids, "entity_id", "left_semi")
         objs = objs.join(ids, "entity_id", "left_semi")
-    nested = nest_objects(_objects_with_maps(cat, objs), ["entity_id"])
+    nested = nest_objects(objects_with_maps(cat, objs), ["entity_id"])
     chars = valued_characteristics(cat, objs, ["entity_id"])
     return (et.join(chars, "entity_id", "left").join(nested, "entity_id", "left")
             .select(F.col("entity_id").alias("id"), F.col("entity_name").alias("name"),
@@ -171,8 +172,8 @@ def ordered_listing(cat: Catalog) -> DataFrame:
     objs = stored_objects(cat)
     obj_pos = ordered.positions(objs, ["entity_id"], ["object_name", "object_id"],
                                 "object_position")
-    return (ent_pos.join(obj_pos.select("entity_id", "object_id", "object_position"),
-                         "entity_id", "left")
+    return (with_children(ent_pos, obj_pos.select("entity_id", "object_id", "object_position"),
+                          "entity_id")
             .select("entity_id", "object_id", "entity_position", "object_position"))
 
 
@@ -203,16 +204,17 @@ def landing_documents(cat: Catalog, selection: DataFrame) -> DataFrame:
     return entity_documents(cat, ids)
 
 
-def documents_for_objects(cat: Catalog, chosen: DataFrame, keys: list[str]) -> DataFrame:
+def documents_for_objects(cat: Catalog, chosen: DataFrame, keys: list[str],
+                          details: Sequence[str] = ()) -> DataFrame:
     """Per ``keys`` group (e.g. a session) and entity, a document holding only
     the chosen objects, and only the characteristics those objects carry.
 
-    ``chosen``: keys + object_id. Objects must be stored under a stored
-    entity; others drop out.
+    ``chosen``: keys + object_id + details, which each object then carries.
+    Objects must be stored under a stored entity; others drop out.
     """
     objs = stored_objects(cat)
-    sel = chosen.select(*keys, "object_id").distinct().join(objs, "object_id", "inner")
-    nested = nest_objects(_objects_with_maps(cat, sel), [*keys, "entity_id"])
+    sel = chosen.select(*keys, "object_id", *details).distinct().join(objs, "object_id", "inner")
+    nested = nest_objects(objects_with_maps(cat, sel), [*keys, "entity_id"], details)
     chars = valued_characteristics(cat, sel, [*keys, "entity_id"])
     et = entity_taxonomy(cat)
     return (nested.join(chars, [*keys, "entity_id"], "left").join(et, "entity_id", "inner")

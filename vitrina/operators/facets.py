@@ -3,9 +3,12 @@ completely variants fill them."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.operators.taxonomy import lead_entity
 from vitrina.operators.views import standing_values, unique_objects
 from vitrina.sources.tables import Catalog
 
@@ -29,7 +32,7 @@ def _entity_values(cat: Catalog) -> DataFrame:
     objs = unique_objects(cat).select(F.col("id").alias("object_id"), "entity_id")
     decl = cat.entity_characteristics.select(F.col("id").alias("characteristic_id"),
                                              "entity_id")
-    return (standing_values(cat).select("object_id", "characteristic_id", "value")
+    return (standing_values(cat, objs).select("object_id", "characteristic_id", "value")
             .join(objs, "object_id", "inner")
             .join(decl, ["characteristic_id", "entity_id"], "inner"))
 
@@ -50,6 +53,17 @@ def facet_panel(cat: Catalog) -> DataFrame:
                     F.coalesce("values", F.array().cast("array<string>")).alias("values")))
 
 
+def page_facets(cat: Catalog) -> DataFrame:
+    """The filter panel of every category page: that of the page's first family."""
+    lead = lead_entity(cat)
+    ids = lead.select("entity_id").distinct()
+    shown = replace(cat, objects=cat.objects.join(ids, "entity_id", "left_semi"),
+                    entity_characteristics=cat.entity_characteristics.join(ids, "entity_id", "left_semi"))
+    return (lead.join(facet_panel(shown), "entity_id", "inner")
+            .select("category", "subcategory", "entity_id", "entity_name", "characteristic_id",
+                    "name", "values"))
+
+
 def approx_facet_cardinality(cat: Catalog, size: int = SKETCH_SIZE) -> DataFrame:
     """Distinct non-NULL values per characteristic, from one mergeable sketch
     each. The sketch takes hashes, because it leaves out empty strings."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from vitrina.functions import text
 from vitrina.operators import ordered
-from vitrina.operators.views import entity_taxonomy, subcategory_names, unique_objects
+from vitrina.operators.views import (entity_taxonomy, subcategory_names, unique_objects,
+                                     with_children)
 from vitrina.sources.tables import Catalog
 
 # Binary logarithm of the distinct-count sketch's size. Counts below half that
@@ -29,7 +30,7 @@ def taxonomy_rows(cat: Catalog) -> DataFrame:
     o = unique_objects(cat).select(F.col("id").alias("object_id"), "entity_id")
     return (c.join(s, "category_id", "left")
             .join(e, "subcategory_id", "left")
-            .join(o, "entity_id", "left")
+            .transform(with_children, o, "entity_id")
             .select("category_id", "subcategory_id", "entity_id", "object_id"))
 
 

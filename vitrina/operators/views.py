@@ -19,14 +19,29 @@ def unique_objects(cat: Catalog) -> DataFrame:
     return cat.objects.dropDuplicates(["id"])
 
 
-def standing_values(cat: Catalog) -> DataFrame:
+def with_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """``parents`` left-joined to ``children`` on ``key``.
+
+    Written as an inner join plus the parents without children: Spark splits a
+    skewed side of an inner join, but not the right side of a left join, and
+    one family may hold a large share of all variants.
+    """
+    alone = parents.join(children.select(key).distinct(), key, "left_anti")
+    return parents.join(children, key).unionByName(alone, allowMissingColumns=True)
+
+
+def standing_values(cat: Catalog, objects: DataFrame | None = None) -> DataFrame:
     """One value row per (object, characteristic): the one with the largest id.
+    With ``objects`` (a column object_id), only the values of those are read on.
 
     An aggregate, not a window: Spark keeps a partial max per pair on the
     map side, so a hot object or characteristic does not pile up in a task.
     """
     top = F.max(F.struct("id", "value")).alias("t")
-    return (cat.object_values.groupBy("object_id", "characteristic_id").agg(top)
+    rows = cat.object_values
+    if objects is not None:
+        rows = rows.join(objects.select("object_id"), "object_id", "left_semi")
+    return (rows.groupBy("object_id", "characteristic_id").agg(top)
             .select(F.col("t.id").alias("id"), "object_id", "characteristic_id",
                     F.col("t.value").alias("value")))
 
@@ -60,10 +75,10 @@ def declared_characteristics(cat: Catalog) -> DataFrame:
         F.col("name").alias("characteristic_name"), "data_type", "unit")
 
 
-def valued_rows(cat: Catalog) -> DataFrame:
+def valued_rows(cat: Catalog, objects: DataFrame | None = None) -> DataFrame:
     """Standing value rows with their characteristic looked up by id
     (NULL name, data type and unit when undeclared)."""
-    return (standing_values(cat)
+    return (standing_values(cat, objects)
             .select("object_id", "characteristic_id", "value")
             .join(declared_characteristics(cat), "characteristic_id", "left"))
 
@@ -79,11 +94,9 @@ def entity_rows(cat: Catalog) -> DataFrame:
     Entities without objects keep one row with NULL object fields, objects
     without values one row with NULL value fields.
     """
-    objs = unique_objects(cat).select(F.col("id").alias("object_id"), "entity_id",
-                                      F.col("name").alias("object_name"))
-    obj_vals = objs.join(valued_rows(cat), "object_id", "left")
-    return (entity_taxonomy(cat).join(obj_vals, "entity_id", "left")
-            .select(*FLAT_COLUMNS))
+    alone = entity_taxonomy(cat).drop("subcategory_id").join(
+        cat.objects.select("entity_id").distinct(), "entity_id", "left_anti")
+    return object_rows(cat).unionByName(alone, allowMissingColumns=True)
 
 
 def object_rows(cat: Catalog) -> DataFrame:

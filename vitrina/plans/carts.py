@@ -87,3 +87,9 @@ def lookup_objects(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Per session, documents restricted to the variants in its final cart."""
     return cart.cart_documents(read_catalog(spark, folder), cart.cart_state(_parsed(spark, folder)))
+
+
+def cart_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The cart page of every session: chosen variants with their quantities."""
+    return cart.cart_documents(read_catalog(spark, folder), cart.cart_state(_parsed(spark, folder)),
+                               with_quantity=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrina.operators import documents, facets, taxonomy, views
+from vitrina.operators import documents, facets, requests_api, taxonomy, views
 from vitrina.session import work_dir
 from vitrina.sources.tables import read_catalog
 
@@ -118,8 +118,19 @@ def facet_panel(spark: SparkSession, folder: str) -> DataFrame:
     return facets.facet_panel(read_catalog(spark, folder))
 
 
+def page_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """The filter panel of every category page."""
+    return facets.page_facets(read_catalog(spark, folder))
+
+
+def category_documents(spark: SparkSession, folder: str, category: str = "Гидравлика",
+                       subcategory: str = "Комплектующие") -> DataFrame:
+    """Documents of one category page."""
+    return requests_api.category_documents(read_catalog(spark, folder), category, subcategory)
+
+
 def approx_facet_cardinality(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct values per characteristic, exact when small, sketched when large."""
+    """Approximate number of distinct values per characteristic."""
     return facets.approx_facet_cardinality(read_catalog(spark, folder))
 
 

@@ -1,111 +1,75 @@
 """Carts kept current from a stream of cart requests.
 
-Events are parsed as in batch, then grouped by session into
-``applyInPandasWithState``: the state of a session is its valid events
-since its last ``clear`` (older events can never matter again, and an event
-arriving late below that point changes nothing). Each batch folds the
-session's retained events in ``seq`` order, so late events are applied in
-their place and redelivered ``event_id``s once, and emits the whole cart of
-every touched session, so removed lines disappear downstream.
+Every batch adds its parsed events to an event store, laid out by session
+bucket, and folds the whole stored history of the sessions it touched with
+the batch job's own rules. Late events therefore take their place in ``seq``
+order and redelivered ones count once. The batch then writes the whole cart
+of every touched session, so removed lines disappear downstream. A batch that
+runs again after a failure overwrites its own folders.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrina import schemas
-from vitrina.operators.cart import ADD, CLEAR, REMOVE, SET, with_validity
-from vitrina.streaming.sinks import batch_writer, latest_per_key, read_batches
-
-# The state functions run in Python workers; shipping this module by value
-# means workers need no installed copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from vitrina.operators import cart
+from vitrina.streaming.sinks import latest_per_key, read_batches
 
 CART_SCHEMA = "session_id long, object_id long, quantity long"
 COUNT_SCHEMA = "session_id long, item_count long"
-_STATE_SCHEMA = "events string"
-_EVENT_FIELDS = ["event_id", "seq", "op", "object_id", "quantity"]
-
-
-def parsed_stream(events: DataFrame) -> DataFrame:
-    """Stateless parse of streamed events (validity as in batch)."""
-    return with_validity(events).select("event_id", "session_id", "seq", "op", "object_id",
-                                        "quantity", "valid")
-
-
-def fold_session(events: pd.DataFrame) -> dict[int, int]:
-    """The cart after applying events (valid, distinct, any order) by seq."""
-    cart: dict[int, int] = {}
-    for ev in events.sort_values("seq").itertuples(index=False):
-        if ev.op == CLEAR:
-            cart.clear()
-        elif ev.op == REMOVE:
-            cart.pop(int(ev.object_id), None)
-        elif ev.op == ADD:
-            key = int(ev.object_id)
-            cart[key] = cart.get(key, 0) + int(ev.quantity)
-        elif ev.op == SET and int(ev.object_id) in cart:
-            cart[int(ev.object_id)] = int(ev.quantity)
-    return cart
-
-
-def _retained(state: GroupState) -> pd.DataFrame:
-    if not state.exists:
-        return pd.DataFrame({f: pd.Series(dtype="object") for f in _EVENT_FIELDS})
-    return pd.DataFrame(json.loads(state.get[0]), columns=_EVENT_FIELDS)
-
-
-def _update(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> tuple[int, dict[int, int]]:
-    (session_id,) = key
-    batch = pd.concat(list(chunks), ignore_index=True)
-    fresh = batch[batch["valid"].astype(bool)][_EVENT_FIELDS]
-    events = pd.concat([_retained(state), fresh], ignore_index=True)
-    events = events.drop_duplicates(subset=["event_id"])
-    clears = events.loc[events["op"] == CLEAR, "seq"]
-    if len(clears):
-        events = events[events["seq"] >= clears.max()]
-    cart = fold_session(events)
-    keep = events.astype(object).where(events.notna(), None)
-    state.update((json.dumps([[None if v is None else (int(v) if k != "op" else v)
-                               for k, v in zip(_EVENT_FIELDS, row)]
-                              for row in keep.itertuples(index=False)]),))
-    return int(session_id), cart
-
-
-def cart_updates(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Whole cart of a touched session; an empty cart is one NULL-object row."""
-    session_id, cart = _update(key, chunks, state)
-    if cart:
-        yield pd.DataFrame({"session_id": [session_id] * len(cart),
-                            "object_id": list(cart.keys()), "quantity": list(cart.values())})
-    else:
-        yield pd.DataFrame({"session_id": [session_id], "object_id": [None], "quantity": [None]})
-
-
-def count_updates(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Badge count of a touched session."""
-    session_id, cart = _update(key, chunks, state)
-    yield pd.DataFrame({"session_id": [session_id], "item_count": [int(sum(cart.values()))]})
-
-
-def _start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, func,
-           out_schema: str, files_per_batch: int, available_now: bool):
+EVENT_SCHEMA = ("event_id long, session_id long, seq long, ts timestamp_ntz, op string, "
+                "object_id long, quantity long, valid boolean, bucket int")
+
+# Folders per batch of the event store. A batch reads only the buckets of the
+# sessions it touches.
+BUCKETS = 32
+
+
+def _store_events(batch: DataFrame, path: str) -> None:
+    """Write parsed events by session bucket; a busy session spreads over files."""
+    parsed = cart.with_validity(batch).withColumn(
+        "bucket", F.pmod(F.xxhash64("session_id"), F.lit(BUCKETS)).cast("int"))
+    (parsed.select("event_id", "session_id", "seq", "ts", "op", "object_id", "quantity", "valid",
+                   "bucket")
+     .repartitionByRange("bucket", "session_id", "seq")
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def _touched(spark: SparkSession, store: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The sessions of a batch, and all their stored events, each once."""
+    events = spark.read.schema(f"{EVENT_SCHEMA}, batch_id long").parquet(store)
+    sessions = events.where(F.col("batch_id") == batch_id).select("session_id", "bucket").distinct()
+    buckets = [r.bucket for r in sessions.select("bucket").distinct().collect()]
+    history = (events.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= batch_id))
+               .join(sessions.select("session_id"), "session_id", "left_semi")
+               .dropDuplicates(["event_id"]))
+    return sessions.select("session_id"), history
+
+
+def whole_carts(sessions: DataFrame, history: DataFrame) -> DataFrame:
+    """Cart lines of every session; an empty cart is one row without an object."""
+    return sessions.join(cart.cart_state(history), "session_id", "left")
+
+
+def badge_counts(sessions: DataFrame, history: DataFrame) -> DataFrame:
+    """Total quantity in the cart of every session."""
+    return cart.cart_counts(sessions, cart.cart_state(history))
+
+
+def _start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, answer,
+           files_per_batch: int, available_now: bool):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        _store_events(batch, f"{out_dir}/events/batch_id={batch_id}")
+        rows = answer(*_touched(batch.sparkSession, f"{out_dir}/events", batch_id))
+        rows.write.mode("overwrite").parquet(f"{out_dir}/current/batch_id={batch_id}")
+
     events = (spark.readStream.schema(schemas.CART_EVENTS)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    folded = (parsed_stream(events).groupBy("session_id")
-              .applyInPandasWithState(func, out_schema, _STATE_SCHEMA, "update",
-                                      GroupStateTimeout.NoTimeout))
-    writer = folded.writeStream.foreachBatch(batch_writer(out_dir)).option(
-        "checkpointLocation", checkpoint).outputMode("update")
+    writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -114,23 +78,24 @@ def _start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
 def start_cart_state_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                             files_per_batch: int = 1, available_now: bool = True):
     """Start the cart stream; each batch writes the whole carts it touched."""
-    return _start(spark, source_dir, out_dir, checkpoint, cart_updates, CART_SCHEMA,
-                  files_per_batch, available_now)
+    return _start(spark, source_dir, out_dir, checkpoint, whole_carts, files_per_batch,
+                  available_now)
 
 
 def start_cart_count_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str,
                             files_per_batch: int = 1, available_now: bool = True):
     """Start the badge-count stream; each batch writes counts it touched."""
-    return _start(spark, source_dir, out_dir, checkpoint, count_updates, COUNT_SCHEMA,
-                  files_per_batch, available_now)
+    return _start(spark, source_dir, out_dir, checkpoint, badge_counts, files_per_batch,
+                  available_now)
 
 
 def current_carts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current cart lines: each session's newest emission, empty carts dropped."""
-    rows = latest_per_key(read_batches(spark, out_dir, CART_SCHEMA), ["session_id"])
+    rows = latest_per_key(read_batches(spark, f"{out_dir}/current", CART_SCHEMA), ["session_id"])
     return rows.where(F.col("object_id").isNotNull()).select("session_id", "object_id", "quantity")
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = latest_per_key(read_batches(spark, out_dir, COUNT_SCHEMA), ["session_id"])
+    """Current badge count of every session seen so far."""
+    rows = latest_per_key(read_batches(spark, f"{out_dir}/current", COUNT_SCHEMA), ["session_id"])
     return rows.select("session_id", "item_count")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.components import connected_components
-from vitrina.llm.words import U64, WordHashes, lists, mix, shingle_set, signed, small_batches, texts
+from vitrina.llm.words import U64, TextHashes, lists, mix, shingle_set, signed, small_batches, texts, window_hashes
 from vitrina.session import materialize, work_dir
 
 _COUNTER_BITS = 20
@@ -44,9 +44,9 @@ def shingle_counts(docs: DataFrame, shingle: int) -> np.ndarray:
     width = (1 << _COUNTER_BITS) // _BLOCKS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, total = WordHashes(), np.zeros(1 << _COUNTER_BITS, np.int64)
+        known, total = TextHashes(), np.zeros(1 << _COUNTER_BITS, np.int64)
         for batch in small_batches(batches):
-            found = [shingle_set(known.of(t.lower().split()), shingle) for t in texts(batch.column("text")) if t]
+            found = [window_hashes(known.of(t), shingle) for t in texts(batch.column("text")) if t]
             if found:
                 slots = (np.concatenate(found) >> U64(64 - _COUNTER_BITS)).astype(np.int64)
                 total += np.bincount(slots, minlength=1 << _COUNTER_BITS)
@@ -81,11 +81,11 @@ def _profiles(docs: DataFrame, counts: np.ndarray, shingle: int, percent: int) -
     shared = docs.sparkSession.sparkContext.broadcast(counts)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, listed, counts = WordHashes(), set(), shared.value
+        known, listed, counts = TextHashes(), set(), shared.value
         for batch in small_batches(batches):
             sizes, ids, prefixes = [], [], []
             for text, named in zip(texts(batch.column("text")), batch.column("doc_id").is_valid().to_pylist(), strict=True):
-                found = shingle_set(known.of((text or b"").lower().split()), shingle)
+                found = shingle_set(known.of(text or b""), shingle)
                 sizes.append(size := len(found))
                 if not size:
                     ids.append(None)
@@ -188,7 +188,7 @@ def _open_groups(members: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links of all group pairs; rows (pair, side, set_id, text) come sorted by pair."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, now, held, out = WordHashes(), None, {}, []
+        known, now, held, out = TextHashes(), None, {}, []
         unpacker = zstandard.ZstdDecompressor()
 
         def close() -> None:
@@ -201,7 +201,7 @@ def _open_groups(members: DataFrame, shingle: int, percent: int) -> DataFrame:
                 if pair != now:
                     close()
                     now, held = pair, {}
-                found = shingle_set(known.of(unpacker.decompress(text).lower().split() if text else []), shingle)
+                found = shingle_set(known.of(unpacker.decompress(text) if text else b""), shingle)
                 if own not in held and len(found) and _set_id(found) == own:
                     held[own] = (side, found)
             if len(out) > 10_000:

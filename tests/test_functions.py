@@ -57,7 +57,7 @@ def test_stable_id_depends_on_path_only(spark):
     df = spark.createDataFrame([("A", "B"), ("A", "B"), ("AB", ""), ("A", None)], "a string, b string")
     ids = [r[0] for r in df.select(text.stable_id("objects", "a", "b")).collect()]
     assert ids[0] == ids[1] and len({ids[0], ids[2], ids[3]}) == 3
-    assert all(isinstance(i, int) and i >= 0 for i in ids)
+    assert all(isinstance(i, int) and -(1 << 63) <= i < 1 << 63 for i in ids)
 
 
 def test_cart_body_fields(spark):

@@ -10,11 +10,12 @@ from tests.test_ingest import golden_sheet
 from vitrina.operators import ingest, merge, quality
 from vitrina.session import work_dir
 from vitrina.sources.catalog_store import CatalogStore, LoadRejected, gate_against
-from vitrina.sources.tables import read_catalog, read_sheet_rows
+from vitrina.sources.tables import Catalog, read_catalog, read_sheet_rows
+from vitrina.streaming.loads import WorkbookLoader
 
 
 def _load(stored, sheet):
-    return merge.merge_load(stored, ingest.Staged(sheet))
+    return merge.merge_load(stored, ingest.Staged(sheet).persisted()).persisted()
 
 
 def test_incremental_load_is_idempotent(spark, sf001):
@@ -113,3 +114,44 @@ def test_one_pass_over_workbooks_equals_loading_them_one_by_one(spark):
                 rows_of(cat.objects.distinct()), vals)
 
     assert named(one_pass) == named(sequential)
+
+
+def test_new_row_whose_id_is_taken_gets_another(spark):
+    cat = edge_catalog(spark)
+    sheet = golden_sheet(spark)
+    new = [r for r in _load(cat, sheet).categories.collect() if r.inserted][0]
+    taken = spark.createDataFrame([(new.id, "Garden")], cat.categories.schema)
+    crowded = Catalog(**{**cat.tables(), "categories": cat.categories.unionByName(taken)})
+    result = _load(crowded, sheet)
+    ids = {r.name: r.id for r in result.categories.collect()}
+    assert ids["Garden"] == new.id and len(set(ids.values())) == len(ids)
+    once = result.catalog(crowded)
+    assert ids[new.name] in {r.category_id for r in once.subcategories.collect()}
+    again = _load(once, sheet)
+    assert {r.name: r.id for r in again.categories.collect()} == ids
+
+
+def test_metadata_follows_the_characteristic_of_the_stored_value(spark):
+    """A variant of one family may hold a value of another family's attribute."""
+    cat = edge_catalog(spark)
+    foreign = spark.createDataFrame([(6, 4, 1, "7")], cat.object_values.schema)
+    cat = Catalog(**{**cat.tables(), "object_values": cat.object_values.unionByName(foreign)})
+    rows = _load(cat, golden_sheet(spark)).result_rows(cat).where("object = '50% off'").collect()
+    assert [(r.entity, r.characteristic, r.value, r.unit, r.status) for r in rows] == [
+        ("Loose", "power", "7", "W", "kept")]
+
+
+def test_every_workbook_is_a_version_with_row_counts(spark):
+    cat = edge_catalog(spark)
+    root = work_dir(spark, "versions")
+    store = CatalogStore(spark, f"{root}/catalog")
+    store.publish(cat)
+    books = [golden_sheet(spark, "b.xlsx"), golden_sheet(spark, "a.xlsx")]
+    loader = WorkbookLoader(spark, store, f"{root}/work")
+    loader.apply_batch(books[0].unionByName(books[1]), 0)
+    loader.apply_batch(books[0], 0)
+    commits = store.commits().orderBy("version").collect()
+    assert [[w.source for w in c.workbooks] for c in commits] == [[], ["a.xlsx"], ["b.xlsx"]]
+    now = store.read()
+    assert commits[-1].characteristic_rows == now.entity_characteristics.count() == 9
+    assert commits[-1].value_rows == now.object_values.count() == 12

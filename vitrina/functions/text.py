@@ -110,14 +110,15 @@ def uri_component(s) -> Column:
 
 
 def stable_id(table: str, *parts) -> Column:
-    """A 60-bit id from a table name and a natural-key path.
+    """A 64-bit id from a table name and a natural-key path.
 
-    The first 15 hex digits of the MD5 of the path, joined with U+001F. It
+    The first 16 hex digits of the MD5 of the path, joined with U+001F. It
     depends on the path alone, so every run, split and cluster reproduces
-    it and later loads give existing rows their old ids.
+    it and later loads give existing rows their old ids. Half of all ids are
+    negative.
     """
     key = F.concat_ws(KEY_SEPARATOR, F.lit(table), natural_key(*parts))
-    return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("long")
+    return F.conv(F.substring(F.md5(key), 1, 16), 16, -10).cast("long")
 
 
 def natural_key(*parts) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import stable_id
@@ -22,6 +22,18 @@ from vitrina.sources.tables import Catalog
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
+def with_free_ids(merged: DataFrame, table: str, *parts: str) -> DataFrame:
+    """Merged rows in which no new row has the id of another row.
+
+    New rows whose id is taken get a second hash of the same path instead.
+    Stored rows keep their ids.
+    """
+    new = F.col("status") == INSERTED if "status" in merged.columns else F.col("inserted")
+    taken = F.count("*").over(Window.partitionBy("id")) > 1
+    return merged.withColumn(
+        "id", F.when(new & taken, stable_id(table, *parts, F.lit("second"))).otherwise(F.col("id")))
+
+
 def merge_categories(stored: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """(name, id, inserted): stored categories plus new staged names."""
     old = stored.select("name", "id", F.lit(False).alias("inserted"))
@@ -131,18 +143,20 @@ def stored_value_names(cat: Catalog) -> DataFrame:
 
 
 def upsert_values(stored_names: DataFrame, staged: DataFrame) -> DataFrame:
-    """(entity, object, characteristic, value, status, id): staged values
-    overwrite; stored values absent from the load survive as 'kept'."""
+    """(entity, object, characteristic, value, status, id, characteristic_id):
+    staged values overwrite; stored values absent from the load survive as
+    'kept'. A new value has no characteristic_id yet."""
     keys = ["entity", "object", "characteristic"]
     incoming = staged.select(*keys, F.col("value").alias("_value"), F.lit(True).alias("_staged"))
-    j = stored_names.select(*keys, "id", "value").join(incoming, keys, "full_outer")
+    j = stored_names.select(*keys, "id", "value", "characteristic_id").join(incoming, keys, "full_outer")
     staged_row = F.col("_staged").isNotNull()
     status = (F.when(F.col("id").isNull(), F.lit(INSERTED))
               .when(staged_row, F.lit(UPDATED)).otherwise(F.lit(KEPT)))
     return j.select(
         *keys, F.when(staged_row, F.col("_value")).otherwise(F.col("value")).alias("value"),
         status.alias("status"),
-        F.coalesce(F.col("id"), stable_id("object_values", *keys)).alias("id"))
+        F.coalesce(F.col("id"), stable_id("object_values", *keys)).alias("id"),
+        "characteristic_id")
 
 
 @dataclass
@@ -180,14 +194,18 @@ class MergeResult:
             self.staged,
             *[materialize(getattr(self, n), f"{root}/{n}") for n in self._TABLES])
 
-    def result_rows(self) -> DataFrame:
+    def result_rows(self, stored: Catalog) -> DataFrame:
         """Upserted values with their characteristic's data type and unit and
-        their entity's taxonomy, all as they are after the load."""
-        chars = self.characteristics.select(F.col("entity"), F.col("name").alias("characteristic"),
-                                            "data_type", "unit")
+        their entity's taxonomy, all as they are after the load. A stored
+        value may use a characteristic that another entity declares."""
+        own = self.characteristics.select("entity", F.col("name").alias("characteristic"),
+                                          F.col("id").alias("_own"))
+        metadata = (self.catalog(stored).entity_characteristics.dropDuplicates(["id"])
+                    .select(F.col("id").alias("characteristic_id"), "data_type", "unit"))
         ents = self.entities.select(F.col("name").alias("entity"), "category", "subcategory")
-        return (self.values.join(chars, ["entity", "characteristic"], "left")
-                .join(ents, "entity", "left")
+        return (self.values.join(own, ["entity", "characteristic"], "left")
+                .withColumn("characteristic_id", F.coalesce("characteristic_id", "_own"))
+                .join(metadata, "characteristic_id", "left").join(ents, "entity", "left")
                 .select("entity", "object", "characteristic", "value", "status", "data_type",
                         "unit", "category", "subcategory"))
 
@@ -209,7 +227,7 @@ class MergeResult:
                                        F.col("name").alias("object"))
         chars_by_name = char_rows.select(F.col("id").alias("characteristic_id"), "entity_id",
                                          F.col("name").alias("characteristic"))
-        new_vals = (self.values.where(F.col("status") == INSERTED)
+        new_vals = (self.values.where(F.col("status") == INSERTED).drop("characteristic_id")
                     .join(ent_ids, "entity", "inner")
                     .join(objs_by_name, ["entity_id", "object"], "inner")
                     .join(chars_by_name, ["entity_id", "characteristic"], "inner")
@@ -226,17 +244,26 @@ class MergeResult:
                        object_values=old_vals.unionByName(new_vals))
 
 
+def merge_taxonomy(stored: Catalog, taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merged categories and subcategories, with unique ids."""
+    cats = with_free_ids(merge_categories(stored.categories, taxonomy), "categories", "name")
+    subs = merge_subcategories(stored.subcategories, cats, taxonomy)
+    return cats, with_free_ids(subs, "subcategories", "category", "name")
+
+
 def merge_load(stored: Catalog, staged: Staged) -> MergeResult:
     """One incremental load of staged workbooks into the stored catalog."""
-    taxonomy = staged.taxonomy
-    cats = merge_categories(stored.categories, taxonomy)
-    subs = merge_subcategories(stored.subcategories, cats, taxonomy)
-    ents = upsert_entities(stored.entities, staged.entities, subs)
-    chars = upsert_characteristics(stored.entity_characteristics, stored.entities,
-                                   staged.characteristics)
-    objs = merge_objects(stored.objects, stored.entities, staged.objects)
+    cats, subs = merge_taxonomy(stored, staged.taxonomy)
+    ents = with_free_ids(upsert_entities(stored.entities, staged.entities, subs), "entities", "name")
+    chars = with_free_ids(
+        upsert_characteristics(stored.entity_characteristics, stored.entities,
+                               staged.characteristics),
+        "entity_characteristics", "entity", "name")
+    objs = with_free_ids(merge_objects(stored.objects, stored.entities, staged.objects),
+                         "objects", "entity", "name")
     names = stored_value_names(stored)
-    vals = upsert_values(names, staged.values)
+    vals = with_free_ids(upsert_values(names, staged.values),
+                         "object_values", "entity", "object", "characteristic")
     return MergeResult(staged, cats, subs, ents, chars, objs, vals, names)
 
 

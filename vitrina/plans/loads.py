@@ -28,6 +28,11 @@ def _staged_once(spark: SparkSession, folder: str, name: str) -> ingest.Staged:
     return ingest.Staged(None, clean=materialize(clean, f"{work_dir(spark, name)}/clean"))
 
 
+def _families_once(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Staged families, written once: the small part that taxonomy jobs read twice."""
+    return materialize(_staged(spark, folder).entities, work_dir(spark, name))
+
+
 def sheet_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Ordered, filled workbook rows without header, blanks and preamble."""
     return ingest.sheet_clean_rows(read_sheet_rows(spark, folder))
@@ -55,7 +60,7 @@ def sheet_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def sheet_taxonomy(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct categories and category-subcategory pairs of staged families."""
-    return _staged_once(spark, folder, "sheet-taxonomy").taxonomy
+    return ingest.stage_taxonomy(_families_once(spark, folder, "sheet-taxonomy"))
 
 
 def object_entity_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,22 +98,34 @@ def resolve_value_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str) -> merge.MergeResult:
-    return merge.merge_load(read_catalog(spark, folder), _staged_once(spark, folder, "merge"))
+    """A load for jobs that read its staging once."""
+    return merge.merge_load(read_catalog(spark, folder), _staged(spark, folder))
+
+
+def _merged_taxonomy(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Merged categories and subcategories."""
+    stored = read_catalog(spark, folder)
+    taxonomy = ingest.stage_taxonomy(_families_once(spark, folder, "merge-taxonomy"))
+    return merge.merge_taxonomy(stored, taxonomy)
 
 
 def merge_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Stored categories plus new staged names."""
-    return _merged(spark, folder).categories
+    return _merged_taxonomy(spark, folder)[0]
 
 
 def merge_subcategories(spark: SparkSession, folder: str) -> DataFrame:
     """Stored subcategories plus new pairs under known parents."""
-    return _merged(spark, folder).subcategories
+    return _merged_taxonomy(spark, folder)[1]
 
 
 def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Families after the load's taxonomy upsert."""
-    return _merged(spark, folder).entities
+    families = _families_once(spark, folder, "upsert-entities")
+    stored = read_catalog(spark, folder)
+    _, subcategories = merge.merge_taxonomy(stored, ingest.stage_taxonomy(families))
+    return merge.with_free_ids(merge.upsert_entities(stored.entities, families, subcategories),
+                               "entities", "name")
 
 
 def upsert_characteristics(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +140,7 @@ def merge_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_values(spark: SparkSession, folder: str) -> DataFrame:
     """Values after the load, with inserted / updated / kept status."""
-    return _merged(spark, folder).values.drop("id")
+    return _merged(spark, folder).values.drop("id", "characteristic_id")
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,8 +156,10 @@ def load_change_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Violations per integrity rule of the stored catalog."""
-    return quality.catalog_integrity_report(read_catalog(spark, folder))
+    """Violations per integrity rule of the stored catalog, written as a table
+    to the work folder and read from there."""
+    report = quality.catalog_integrity_report(read_catalog(spark, folder))
+    return materialize(report.coalesce(1), work_dir(spark, "integrity-report"))
 
 
 def import_catalog_incremental(spark: SparkSession, folder: str,
@@ -157,7 +176,7 @@ def import_catalog_incremental(spark: SparkSession, folder: str,
     result = merge.merge_load(stored, staged).materialized(f"{work}/merged")
     store = CatalogStore(spark, store_root or f"{work}/catalog")
     store.publish(result.catalog(stored), gate_against(quality.catalog_integrity_report(stored)))
-    return result.result_rows()
+    return result.result_rows(stored)
 
 
 def import_catalog_full(spark: SparkSession, folder: str,

@@ -141,17 +141,17 @@ def test_metadata_follows_the_characteristic_of_the_stored_value(spark):
         ("Loose", "power", "7", "W", "kept")]
 
 
-def test_every_workbook_is_a_version_with_row_counts(spark):
+def test_one_workbook_per_trigger_is_one_version_with_row_counts(spark):
     cat = edge_catalog(spark)
     root = work_dir(spark, "versions")
     store = CatalogStore(spark, f"{root}/catalog")
     store.publish(cat)
     books = [golden_sheet(spark, "b.xlsx"), golden_sheet(spark, "a.xlsx")]
     loader = WorkbookLoader(spark, store, f"{root}/work")
-    loader.apply_batch(books[0].unionByName(books[1]), 0)
-    loader.apply_batch(books[0], 0)
+    for batch_id, book in enumerate([*books, books[0]]):
+        loader.apply_batch(book, batch_id)
     commits = store.commits().orderBy("version").collect()
-    assert [[w.source for w in c.workbooks] for c in commits] == [[], ["a.xlsx"], ["b.xlsx"]]
+    assert [[w.source for w in c.workbooks] for c in commits] == [[], ["b.xlsx"], ["a.xlsx"]]
     now = store.read()
     assert commits[-1].characteristic_rows == now.entity_characteristics.count() == 9
     assert commits[-1].value_rows == now.object_values.count() == 12

@@ -59,9 +59,13 @@ def repeated_lines(lines: DataFrame, shingle: int = 5, percent: int = 75) -> Dat
 
     met = members.join(sides, "group").join(lines, "key").groupBy("pair", "alone").agg(F.collect_list(F.struct("group", "key", "first", "line")).alias("x"))
     met = met.select("alone", F.transform("x", lambda m: F.struct(m["group"].alias("group"), m["key"].alias("key"), m["first"].alias("first"), _tokens(m["line"], rarity, shingle).alias("tokens"))).alias("x"))
-    # The length filter, then the overlap of the tokens.
+    # The length filter, the positional filter on the first token that both prefixes hold, then the overlap of all tokens.
+    prefix_of = "slice({0}.tokens, 1, size({0}.tokens) - int((size({0}.tokens) * {1} + 99) div 100) + 1)"
+    first_common = f"array_min(array_intersect({prefix_of.format('a', percent)}, {prefix_of.format('b', percent)}))"
+    after = "least(size(a.tokens) - array_position(a.tokens, c), size(b.tokens) - array_position(b.tokens, c))"
     alike = f"""a.first > b.first and (alone or a.group <> b.group)
         and 100 * least(size(a.tokens), size(b.tokens)) >= {percent} * greatest(size(a.tokens), size(b.tokens))
+        and exists(array({first_common}), c -> c is not null and (100 + {percent}) * (1 + {after}) >= {percent} * (size(a.tokens) + size(b.tokens)))
         and (100 + {percent}) * size(array_intersect(a.tokens, b.tokens)) >= {percent} * (size(a.tokens) + size(b.tokens))"""
     # The one-element array keeps the tokens from being computed anew for each comparison.
     return met.select(F.explode(F.expr(f"transform(array(x), y -> transform(filter(y, a -> exists(y, b -> {alike})), a -> a.key))[0]")).alias("key")).distinct()

@@ -170,3 +170,14 @@ def test_attention_learns_and_sees_only_the_past():
     changed[:, -1] = 5
     again, _ = model.run(changed, targets, use)
     assert np.allclose(again[:, :-1], after[:, :-1], atol=1e-4)
+
+
+def test_attention_learns_from_every_text(spark):
+    line = made_up(1, 40)
+    docs = spark.createDataFrame([(i, line) for i in range(2000)], "doc_id long, text string").repartition(2)
+    path = attention_lm.vocabulary_path()
+    context, targets, use = attention_lm.windows(attention_lm.Subwords(path).of(line.encode().split()))
+    before, _ = attention_lm.AttentionModel.fresh().run(context, targets, use)
+    # The start sees next to nothing, so what the model knows comes from the other texts.
+    after, _ = attention_lm.train(docs, path, sample=1, steps=1).run(context, targets, use)
+    assert after.sum() > 0.7 * before.sum()

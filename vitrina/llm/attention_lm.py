@@ -1,7 +1,9 @@
 """Text scores of a small causal self-attention model, and of word counts.
 
-The model predicts subword ids from the ones before them and is trained in
-numpy on a bounded sample. Texts are scored in overlapping windows: each
+The model predicts subword ids from the ones before them. It starts from a
+sample, so that all tasks begin alike, and then goes once through the whole
+training part: in each round every task learns from its own texts, and the
+weights are averaged. Texts are scored in overlapping windows: each
 window's second half is predicted, its first half is only context, so every
 token is scored once. Word counts come from the whole training part. Words
 that make up a fixed share of all tokens are few and go to every task; the
@@ -31,6 +33,9 @@ _WIDTH = 32
 _REACH = 32
 _FREQUENT = 1 << 18
 _BATCH = 64
+_RATE = 0.005
+_SLICE = 4096
+_SLICES = "at int, seen long, value binary"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -187,24 +192,38 @@ def windows(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return context, targets, use
 
 
+class Adam:
+    """Changes a model's weights by gradients scaled with their running mean and square."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self._model, self._count = model, 0
+        self._first = {n: np.zeros_like(a) for n, a in model.weights.items()}
+        self._second = {n: np.zeros_like(a) for n, a in model.weights.items()}
+
+    def step(self, context: np.ndarray, targets: np.ndarray, use: np.ndarray, rate: float) -> None:
+        """Learns from one batch of windows; the first 50 steps are shorter."""
+        self._count += 1
+        rate *= min(1, self._count / 50)
+        _, grad = self._model.run(context, targets, use, learn=True)
+        for name, g in grad.items():
+            first, second = self._first[name], self._second[name]
+            first += 0.1 * (g - first)
+            second += 0.01 * (g * g - second)
+            self._model.weights[name] -= np.float32(rate) * (first / (1 - 0.9**self._count)) / (np.sqrt(second / (1 - 0.99**self._count)) + 1e-8)
+
+
 def fit(context: np.ndarray, targets: np.ndarray, use: np.ndarray, steps: int = 3000, seed: int = 0) -> AttentionModel:
     """Trains by Adam on random batches of windows."""
     model, draw = AttentionModel.fresh(seed), np.random.default_rng(seed)
-    first = {n: np.zeros_like(a) for n, a in model.weights.items()}
-    second = {n: np.zeros_like(a) for n, a in model.weights.items()}
+    adam = Adam(model)
     for step in range(1, steps + 1 if len(context) else 1):
-        rows = draw.integers(0, len(context), 64)
-        _, grad = model.run(context[rows], targets[rows], use[rows], learn=True)
-        rate = 0.01 * min(1, step / 50) * (1 - 0.95 * step / steps)
-        for name, g in grad.items():
-            first[name] += 0.1 * (g - first[name])
-            second[name] += 0.01 * (g * g - second[name])
-            model.weights[name] -= np.float32(rate) * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-8)
+        rows = draw.integers(0, len(context), _BATCH)
+        adam.step(context[rows], targets[rows], use[rows], 0.01 * (1 - 0.95 * step / steps))
     return model
 
 
 def train(docs: DataFrame, vocabulary: str, sample: int = 3000, steps: int = 3000) -> AttentionModel:
-    """Learns from about ``sample`` texts of ``docs`` (doc_id, text), picked by a hash."""
+    """Learns from all texts of ``docs`` (doc_id, text), after a start on about ``sample`` of them, picked by a hash."""
     count = docs.count()
     below = int(min(1.0, sample / max(1, count)) * (1 << 30))
     picked = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < below).select("text")
@@ -215,16 +234,66 @@ def train(docs: DataFrame, vocabulary: str, sample: int = 3000, steps: int = 300
             parts.extend(windows(subwords.of((t or b"").lower().split())) for t in texts(batch.column("text")))
             parts = parts[: 2 * sample]
         if parts:
-            model = fit(*(np.concatenate([p[i] for p in parts]) for i in range(3)), steps=steps)
-            names = list(model.weights)
-            yield pa.RecordBatch.from_arrays([pa.array(names), pa.array([model.weights[n].tobytes() for n in names], pa.binary())], ["name", "value"])
+            yield from _slices(fit(*(np.concatenate([p[i] for p in parts]) for i in range(3)), steps=steps), 1)
+
+    start = _joined(AttentionModel.fresh(), picked.repartition(1).mapInArrow(learn, _SLICES))
+    return learn_all(docs, vocabulary, start)
+
 
-    model = AttentionModel.fresh()
-    for row in picked.repartition(1).mapInArrow(learn, "name string, value binary").collect():
-        model.weights[row["name"]] = np.frombuffer(row["value"], np.float32).reshape(model.weights[row["name"]].shape)
+def learn_all(docs: DataFrame, vocabulary: str, model: AttentionModel, rounds: int = 4) -> AttentionModel:
+    """Goes once through every text of ``docs``, a part of them in each round.
+
+    In a round each task goes on from the same weights with its own texts.
+    The next round starts from the mean of the tasks' weights, in which a task
+    counts by its windows.
+    """
+    part = F.pmod(F.xxhash64("text", "doc_id"), F.lit(rounds))
+    for number in range(rounds):
+        shared, rate = docs.sparkSession.sparkContext.broadcast(model.weights), _RATE * (1 - number / rounds)
+
+        def learn(batches: Iterator[pa.RecordBatch], shared=shared, rate=rate) -> Iterator[pa.RecordBatch]:
+            own, subwords, draw, seen = AttentionModel({n: a.copy() for n, a in shared.value.items()}), Subwords(vocabulary), np.random.default_rng(0), 0
+            adam = Adam(own)
+            for batch in small_batches(batches, 200):
+                parts = [windows(subwords.of((t or b"").lower().split())) for t in texts(batch.column("text"))]
+                context, targets, use = (np.concatenate([p[i] for p in parts]) for i in range(3))
+                for rows in np.array_split(draw.permutation(len(context)), -(-len(context) // _BATCH)):
+                    adam.step(context[rows], targets[rows], use[rows], rate)
+                seen += len(context)
+            if seen:
+                yield from _slices(own, seen)
+
+        learnt = docs.where(part == number).select("text").mapInArrow(learn, _SLICES)
+        model = _joined(model, learnt.groupBy("at").applyInArrow(_mean, _SLICES))
     return model
 
 
+def _slices(model: AttentionModel, seen: int) -> Iterator[pa.RecordBatch]:
+    """The model's weights in a row, cut into slices, with the number of windows behind them."""
+    flat = np.concatenate([a.reshape(-1) for a in model.weights.values()])
+    starts = range(0, len(flat), _SLICE)
+    yield pa.RecordBatch.from_arrays([pa.array(starts, pa.int32()), pa.array([seen] * len(starts), pa.int64()), pa.array([flat[i : i + _SLICE].tobytes() for i in starts], pa.binary())], ["at", "seen", "value"])
+
+
+def _mean(slices: pa.Table) -> pa.Table:
+    """The mean of one slice over all tasks."""
+    seen = slices["seen"].to_numpy()
+    total = sum(n * np.frombuffer(v.as_py(), np.float32).astype(np.float64) for n, v in zip(seen, slices["value"], strict=True))
+    return pa.table({"at": slices["at"][:1], "seen": pa.array([seen.sum()], pa.int64()), "value": pa.array([(total / seen.sum()).astype(np.float32).tobytes()], pa.binary())})
+
+
+def _joined(model: AttentionModel, slices: DataFrame) -> AttentionModel:
+    """The model made of ``slices``; ``model`` gives the shapes, and is the result if there are none."""
+    rows = sorted(slices.select("at", "value").collect())
+    if not rows:
+        return model
+    flat, made, at = np.frombuffer(b"".join(r["value"] for r in rows), np.float32), {}, 0
+    for name, a in model.weights.items():
+        made[name] = flat[at : at + a.size].reshape(a.shape)
+        at += a.size
+    return AttentionModel(made)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(word: hash, n) over all texts of ``docs``."""
 

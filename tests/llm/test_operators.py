@@ -142,6 +142,13 @@ def test_main_text_of_pages(spark):
     assert got == {i: f"Head {i}\nOne & two {i}\n{made_up(i, 80)}" for i in range(6)}
 
 
+def test_labels_of_the_layout_keep_the_article():
+    page = "<body><div class='site has-sidebar'>{}<div class='sidebar'><p>Aside</p></div></div></body>"
+    for article in ("<article><p>{}</p></article>", "<div class='no-comments'><p>{}</p></div>"):
+        pieces, _ = html_extraction.read_page(page.format(article.format(made_up(1, 40))))
+        assert [p.text for p in pieces] == [made_up(1, 40)]
+
+
 def test_grades_follow_the_ratings(spark):
     rows = [(i, made_up(i, 30) + (" awful" if i % 3 == 0 else " fine" if i % 3 == 2 else "")) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

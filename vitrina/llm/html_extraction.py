@@ -55,29 +55,30 @@ class Piece:
     running: int
 
 
-def _aside(name: str, rest: str, inside: bool) -> bool:
-    if name in ASIDE or (name == "header" and not inside):
-        return True
-    if name in ("html", "body", "article", "main"):
-        return False
-    return any(not ASIDE_LABELS.isdisjoint(re.split(r"[^a-z]+", label.lower())) for label in _LABEL.findall(rest))
+def _labelled(name: str, rest: str) -> bool:
+    return name not in ("html", "body", "article", "main") and any(not ASIDE_LABELS.isdisjoint(re.split(r"[^a-z]+", label.lower())) for label in _LABEL.findall(rest))
 
 
 def read_page(page: str) -> tuple[list[Piece], dict[str, int]]:
-    """The blocks of a page outside menus, adverts and the like, and its elements' counts."""
-    pieces: list[Piece] = []
+    """The blocks of a page outside menus, adverts and the like, and its elements' counts.
+
+    An element whose label marks it as an aside is kept all the same if it
+    holds most of the running text of the page's article and main elements, or
+    of the page if it has none: such a label describes the layout.
+    """
+    blocks: list[tuple[str, list[tuple[str, int, bool]]]] = []
     elements: dict[str, int] = {}
-    stack: list[tuple[str, str, bool]] = []
-    parts: list[str] = []
-    linked = 0
+    # Name, path, whether it is an aside by its name, and the innermost labelled element (0: none).
+    stack: list[tuple[str, str, bool, int]] = []
+    parts: list[tuple[str, int, bool]] = []
+    # For each labelled element the one around it, and running text: in all, and in articles.
+    outer, held, core = [0], [0], [0]
 
     def flush() -> None:
-        nonlocal linked
-        text = " ".join(html.unescape("".join(parts)).split())
-        if text:
-            pieces.append(Piece(stack[-1][1] if stack else "", text, max(0, len(text) - linked)))
-        parts.clear()
-        linked = 0
+        nonlocal parts
+        if parts:
+            blocks.append((stack[-1][1] if stack else "", parts))
+            parts = []
 
     def close(name: str) -> None:
         for i in range(len(stack) - 1, -1, -1):
@@ -86,11 +87,14 @@ def read_page(page: str) -> tuple[list[Piece], dict[str, int]]:
                 return
 
     def add(text: str) -> None:
-        nonlocal linked
         if text and not (stack and stack[-1][2]):
-            parts.append(text)
-            if any(s[0] == "a" for s in stack[-3:]):
-                linked += len(text)
+            label, link = stack[-1][3] if stack else 0, any(s[0] == "a" for s in stack[-3:])
+            parts.append((text, label, link))
+            if not link:
+                size = len(text.strip())
+                held[label] += size
+                if any(s[0] in ("article", "main") for s in stack):
+                    core[label] += size
 
     at = 0
     for token in _TOKEN.finditer(page):
@@ -110,15 +114,34 @@ def read_page(page: str) -> tuple[list[Piece], dict[str, int]]:
                 close("p")
             if name in ("li", "tr", "td", "th", "dt", "dd", "option") and stack and stack[-1][0] == name:
                 close(name)
-            above = stack[-1] if stack else ("", "", False)
+            above = stack[-1] if stack else ("", "", False, 0)
             label = _LABEL.search(token["rest"])
             path = f"{above[1]}/{name}" + (f"[{label[1].strip(chr(34) + chr(39))}]" if label else "") if name in BLOCKS else above[1]
             inside = any(s[0] in ("article", "main") for s in stack)
-            stack.append((name, path, above[2] or _aside(name, token["rest"], inside)))
+            within = above[3]
+            if label and _labelled(name, token["rest"]):
+                outer.append(within)
+                held.append(0)
+                core.append(0)
+                within = len(outer) - 1
+            stack.append((name, path, above[2] or name in ASIDE or (name == "header" and not inside), within))
             if name in BLOCKS:
                 elements[path] = elements.get(path, 0) + 1
     add(page[at:])
     flush()
+
+    sizes = core if any(core) else held
+    for i in range(len(outer) - 1, 0, -1):
+        sizes[outer[i]] += sizes[i]
+    dropped = [False]
+    for i in range(1, len(outer)):
+        dropped.append(dropped[outer[i]] or 2 * sizes[i] <= sizes[0])
+    pieces: list[Piece] = []
+    for path, found in blocks:
+        kept = [x for x in found if not dropped[x[1]]]
+        text = " ".join(html.unescape("".join(x[0] for x in kept)).split())
+        if text:
+            pieces.append(Piece(path, text, max(0, len(text) - sum(len(x[0]) for x in kept if x[2]))))
     return pieces, elements
 
 

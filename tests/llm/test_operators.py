@@ -149,6 +149,20 @@ def test_labels_of_the_layout_keep_the_article():
         assert [p.text for p in pieces] == [made_up(1, 40)]
 
 
+def main_texts(spark, pages: list[str]) -> list[str]:
+    rows = [(i, "https://a.example/", page) for i, page in enumerate(pages)]
+    found = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(found)]
+
+
+def test_pages_delivered_twice_and_copies_keep_their_text(spark):
+    page = "<html><head><title>{0}</title></head><body><article><p>{1}</p></article><div>All rights reserved</div><nav>{0}</nav></body></html>"
+    doubled = [page.format(i // 2, made_up(i // 2, 40)) for i in range(10)]
+    assert main_texts(spark, doubled) == [made_up(i // 2, 40) for i in range(10)]
+    assert main_texts(spark, [*doubled, page.format(9, made_up(9, 40))])[0] == made_up(0, 40)
+    assert main_texts(spark, [page.format(f"<b>{i}</b>", made_up(1, 40)) for i in range(5)]) == [made_up(1, 40)] * 5
+
+
 def test_grades_follow_the_ratings(spark):
     rows = [(i, made_up(i, 30) + (" awful" if i % 3 == 0 else " fine" if i % 3 == 2 else "")) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -205,7 +205,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1)), F.lit(""))
     rows = pages.select("page_id", "url", "html", host.alias("host"))
-    known = materialize(templates(page_tokens(rows.withColumn("page", F.xxhash64("page_id", "url", "html")))), work_dir(pages.sparkSession, "templates"))
+    # A page that comes in several rows says no more about the template than one.
+    distinct = rows.select("host", "html", F.xxhash64("html").alias("page")).dropDuplicates(["host", "page"])
+    known = materialize(templates(page_tokens(distinct)), work_dir(pages.sparkSession, "templates"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 500):
@@ -220,4 +222,5 @@ def _article(page: str | None, main: str | None, boilerplate: list[str] | None)
     pieces, _ = read_page(page or "")
     within = [p for p in pieces if main and (p.path == main or p.path.startswith(main + "/"))]
     fixed = set(boilerplate or ())
-    return "\n".join(p.text for p in within or pieces if not fixed or _text_token(p.text) not in fixed)
+    own = [p for p in within or pieces if not fixed or _text_token(p.text) not in fixed]
+    return "\n".join(p.text for p in own or within)

@@ -163,6 +163,13 @@ def test_pages_delivered_twice_and_copies_keep_their_text(spark):
     assert main_texts(spark, [page.format(f"<b>{i}</b>", made_up(1, 40)) for i in range(5)]) == [made_up(1, 40)] * 5
 
 
+def test_headline_and_lead_outside_the_inner_element_stay(spark):
+    page = "<html><body><{0}><h1>Head {1}</h1><p>Lead {1}</p><div class='body'><p>{2}</p></div></{0}><div>All rights reserved</div></body></html>"
+    for holder in ("article", "div"):
+        texts = [made_up(i, 900 if i == 0 else 30) for i in range(5)]
+        assert main_texts(spark, [page.format(holder, i, t) for i, t in enumerate(texts)]) == [f"Head {i}\nLead {i}\n{t}" for i, t in enumerate(texts)]
+
+
 def test_grades_follow_the_ratings(spark):
     rows = [(i, made_up(i, 30) + (" awful" if i % 3 == 0 else " fine" if i % 3 == 2 else "")) for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

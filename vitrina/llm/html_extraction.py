@@ -3,8 +3,8 @@
 Tokens are elements, named by their path, and pieces of text. Tokens with one
 occurrence vector across a host's pages form an equivalence class. The class
 that occurs once in most pages is the host's template: its elements nest, its
-texts are boilerplate. Of the slots that it leaves, the innermost element
-with nearly all running text holds the article.
+texts are boilerplate. The innermost element that holds all other running text,
+of the page or of its article element, holds the article.
 """
 
 from __future__ import annotations
@@ -150,14 +150,21 @@ def _text_token(text: str) -> str:
 
 
 def page_tokens(pages: DataFrame) -> DataFrame:
-    """(host, token, page, n, running): tokens of each page; ``running``: text under an element that is no link."""
+    """Tokens of each page (host, page, html).
+
+    Returns ``host``, ``token``, ``page``, ``n`` (occurrences), ``path`` (of a
+    text), ``running`` (text in the token that is no link) and ``whole`` (the
+    same for the page).
+    """
+    names = ["host", "token", "page", "n", "path", "running", "whole"]
+    kinds = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 500):
             rows: list[tuple] = []
             for host, page, text in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
                 pieces, found = read_page(text or "")
-                running = dict.fromkeys(found, 0)
+                running, paths = dict.fromkeys(found, 0), {}
                 for piece in pieces:
                     path = piece.path
                     while path:
@@ -166,10 +173,13 @@ def page_tokens(pages: DataFrame) -> DataFrame:
                         path = path.rpartition("/")[0]
                     token = _text_token(piece.text)
                     found[token] = found.get(token, 0) + 1
-                rows.extend((host, token, page, n, running.get(token, 0)) for token, n in found.items())
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))], ["host", "token", "page", "n", "running"])
+                    running[token] = running.get(token, 0) + piece.running
+                    paths[token] = piece.path
+                whole = sum(p.running for p in pieces)
+                rows.extend((host, token, page, n, paths.get(token), running[token], whole) for token, n in found.items())
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(kinds)], names)
 
-    return pages.select("host", "page", "html").mapInArrow(read, "host string, token string, page long, n long, running long")
+    return pages.select("host", "page", "html").mapInArrow(read, "host string, token string, page long, n long, path string, running long, whole long")
 
 
 def templates(tokens: DataFrame, least_pages: int = 4) -> DataFrame:
@@ -177,19 +187,42 @@ def templates(tokens: DataFrame, least_pages: int = 4) -> DataFrame:
 
     Two tokens have the same occurrence vector when the combined hashes of
     their (page, count) pairs are equal. Texts are only taken for boilerplate
-    on hosts with at least ``least_pages`` pages.
+    on hosts with at least ``least_pages`` pages. ``main`` is null where only
+    the whole page holds all text.
     """
     text = F.col("token").startswith("#")
     classes = tokens.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"), F.sum("running").alias("running"))
-    once = materialize(classes.where("most = 1"), work_dir(tokens.sparkSession, "page-classes"))
-    frames = once.where(~text)
-    widest = frames.groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max("running").alias("running"))
-    frame = widest.groupBy("host").agg(F.max(F.struct("pages", "running", "vector")).alias("t")).select("host", "t.*")
-    inner = frames.join(frame.select("host", "vector", F.col("running").alias("whole")), ["host", "vector"]).where(F.col("token").rlike(_HOLDER) & (F.col("running") >= 0.9 * F.col("whole")))
-    main = inner.groupBy("host").agg(F.max(F.struct(F.size(F.split("token", "/")).alias("depth"), "running", "token"))["token"].alias("main"))
-    fixed = once.where(text).join(frame.where(F.col("pages") >= least_pages).select("host", "vector"), ["host", "vector"]).groupBy("host").agg(F.collect_list("token").alias("boilerplate"))
-    return main.join(fixed, "host", "left")
+        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"), F.max("path").alias("path"), F.sum("running").alias("running"), F.sum("whole").alias("whole"))
+    once = materialize(classes.where((F.col("most") == 1) & (~text | (F.col("pages") >= least_pages))), work_dir(tokens.sparkSession, "page-classes"))
+    widest = once.where(~text).groupBy("host", "vector").agg(F.max("pages").alias("pages"), F.max("running").alias("running"))
+    frame = widest.groupBy("host").agg(F.max(F.struct("pages", "running", "vector"))["vector"].alias("vector"))
+    found = once.join(frame, ["host", "vector"]).groupBy("host").agg(F.max("whole").alias("whole"), F.collect_list(F.struct("token", "path", "running")).alias("found"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 500):
+            chosen = [_template(whole, [(x["token"], x["path"], x["running"]) for x in held]) for whole, held in zip(batch.column("whole").to_pylist(), batch.column("found").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array([c[0] for c in chosen], pa.string()), pa.array([c[1] for c in chosen], pa.list_(pa.string()))], ["host", "main", "boilerplate"])
+
+    return found.mapInArrow(choose, "host string, main string, boilerplate array<string>")
+
+
+def _inside(path: str, element: str) -> bool:
+    return not element or path == element or path.startswith(element + "/")
+
+
+def _template(whole: int, found: list[tuple[str, str | None, int]]) -> tuple[str | None, list[str]]:
+    """The article's element and the boilerplate, from a template's (token, path, running text)."""
+    total = {"": whole} | {token: n for token, _, n in found if not token.startswith("#")}
+    fixed = [x for x in found if x[0].startswith("#")]
+    own = {e: n - sum(x[2] for x in fixed if _inside(x[1], e)) for e, n in total.items()}
+    # The outermost article or main element with nearly all text, else the page.
+    articles = [e for e in total if re.search(r"/(article|main)(\[[^\]]*\])?$", e) and (total[e] >= 0.9 * whole or own[e] >= 0.9 * own[""] > 0)]
+    root = min(articles, key=len, default="")
+    # Where pages are copies of one article, its text is in all of them as well.
+    if own[root] <= 0 or (root and 2 * own[root] < total[root]):
+        own, fixed = total, [x for x in fixed if not _inside(x[1], root)]
+    holders = [e for e in total if re.search(_HOLDER, e) and _inside(e, root) and own[e] == own[root]]
+    return max(holders, key=lambda e: e.count("/"), default=None), [x[0] for x in fixed]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -220,7 +253,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def _article(page: str | None, main: str | None, boilerplate: list[str] | None) -> str:
     pieces, _ = read_page(page or "")
-    within = [p for p in pieces if main and (p.path == main or p.path.startswith(main + "/"))]
+    within = [p for p in pieces if main and _inside(p.path, main)]
     fixed = set(boilerplate or ())
     own = [p for p in within or pieces if not fixed or _text_token(p.text) not in fixed]
     return "\n".join(p.text for p in own or within)

@@ -87,6 +87,17 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert got.keys() == {1, 2} and got[1] == 0 and got[2] > 0
 
 
+def matches(spark, item: str, text: str) -> list:
+    docs = spark.createDataFrame([(1, f"{made_up(1, 40)}. {text}. {made_up(2, 40)}")], "doc_id long, text string")
+    return decontamination.contaminated_documents(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+
+
+def test_items_full_of_values_are_found_as_copies(spark):
+    for item in ("Compute 48 / 6 - 3 * 2", "Sort 9 4 7 1 8 2 6 and 31 12 55 40 28 63 then add 5 10 15 20"):
+        assert [r.share for r in matches(spark, item, item)] == [1.0]
+    assert not matches(spark, "Compute 48 / 6 - 3 * 2", "Compute 48 / 7 - 3 * 2")
+
+
 def test_edited_text_and_estimates(spark):
     texts = {i: made_up(i, 200 + i) for i in range(40)} | {40: "", 41: "äöü ßé"}
     rows = fingerprints.fingerprint_report(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()

@@ -55,6 +55,14 @@ class _Templates(dict):
         return value
 
 
+class _Values(dict):
+    """word -> hash of its value: the word in lower case without punctuation around it."""
+
+    def __missing__(self, raw: bytes) -> int:
+        value = self[raw] = xxhash.xxh3_64_intdigest(raw.lower().strip(b".,;:!?\"'()"))
+        return value
+
+
 def _template(known: _Templates, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """(template hashes, which are slots, raw words) of a text; a line break ends a sentence."""
     if len(known) > 300_000:
@@ -71,7 +79,10 @@ def _template(known: _Templates, text: bytes) -> tuple[np.ndarray, np.ndarray, l
 
 
 def _windows(rows: DataFrame, key: str, sizes: list[int] | None, window: int, present: np.ndarray | None) -> DataFrame:
-    """(key, at, of, size, hash, slots) of each window with as many words as slots.
+    """(key, at, of, size, hash, slots) of each window.
+
+    A window with more slots than other words says little as a template; its
+    hash is that of its values, so that only the same values match.
 
     ``sizes``: window lengths; None takes ``window``, or the text's own length
     if it is shorter. ``present``: hashes outside this filter are left out.
@@ -79,26 +90,34 @@ def _windows(rows: DataFrame, key: str, sizes: list[int] | None, window: int, pr
     shared = None if present is None else rows.sparkSession.sparkContext.broadcast(present)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Templates()
+        known, values = _Templates(), _Values()
         for batch in small_batches(batches):
             owner, at, of, length, hashes, slots = [], [], [], [], [], []
             for row, text in enumerate(texts(batch.column("text"))):
                 template, slot, raw = _template(known, text or b"")
+                exact = None
+                if len(values) > 300_000:
+                    values.clear()
                 for size in sizes or [min(window, len(template))]:
                     if not 0 < size <= len(template):
                         continue
                     found = window_hashes(template, size)
                     literal = size - np.convolve(slot, np.ones(size, np.int64), "valid")
-                    keep = 2 * literal >= size
+                    heavy = 2 * literal < size
+                    if heavy.any():
+                        if exact is None:
+                            exact = np.fromiter(map(values.__getitem__, raw), U64, len(raw))
+                        found = np.where(heavy, window_hashes(exact, size), found)
+                    keep = np.ones(len(found), bool)
                     if shared is not None:
-                        keep &= shared.value[(found >> U64(64 - _FILTER_BITS)).astype(np.int64)]
+                        keep = shared.value[(found >> U64(64 - _FILTER_BITS)).astype(np.int64)]
                     for i in np.flatnonzero(keep).tolist():
                         owner.append(row)
                         at.append(i)
                         of.append(len(found))
                         length.append(size)
                         hashes.append(int(found[i]))
-                        slots.append(np.array([xxhash.xxh3_64_intdigest(raw[i + j].lower().strip(b".,;:!?\"'()")) for j in np.flatnonzero(slot[i : i + size])], U64))
+                        slots.append(np.array([values[raw[i + j]] for j in np.flatnonzero(slot[i : i + size])], U64))
             yield pa.RecordBatch.from_arrays([batch.column(key).take(pa.array(owner, pa.int64())), pa.array(at, pa.int32()), pa.array(of, pa.int32()), pa.array(length, pa.int32()), pa.array(signed(np.array(hashes, U64))), lists(slots)], [key, "at", "of", "size", "hash", "slots"])
 
     kind = rows.schema[key].dataType.simpleString()
@@ -116,7 +135,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. A pair counts
     when windows of ``window`` template words, consistent in their slots, cover
     ``min_share`` of the item's. An item with fewer words is one window.
-    Windows with more slots than words say too little and are not used.
+    Windows with more slots than words match only with the same values.
     Returns ``doc_id``, ``item_id``, ``share`` (0 to 1), ``new_values`` (slots
     whose value differs from the item's: 0 for a plain copy) and ``doc_key``
     (see ``document_key``).

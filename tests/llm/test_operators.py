@@ -98,6 +98,12 @@ def test_items_full_of_values_are_found_as_copies(spark):
     assert not matches(spark, "Compute 48 / 6 - 3 * 2", "Compute 48 / 7 - 3 * 2")
 
 
+def test_items_are_found_although_values_clash(spark):
+    item = "A box holds 3 red balls and 5 blue balls so how many balls are in the box when 3 more red balls are put into it"
+    assert [r.new_values for r in matches(spark, item, item.replace("holds 3", "holds 8"))] == [1]
+    assert [r.new_values for r in matches(spark, item, item.replace("3", "4").replace("5", "4"))] == [2]
+
+
 def test_edited_text_and_estimates(spark):
     texts = {i: made_up(i, 200 + i) for i in range(40)} | {40: "", 41: "äöü ßé"}
     rows = fingerprints.fingerprint_report(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()

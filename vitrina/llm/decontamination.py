@@ -2,9 +2,9 @@
 
 Texts become templates: numbers, names and units turn into typed slots, other
 words stay. Windows of the documents' templates are hash-joined with those of
-the benchmark. Windows that line up count only if their slots are consistent:
-one value of the item always stands for one value in the document, and the
-reverse.
+the benchmark. Windows that line up count if their slots are consistent: one
+value of the item always becomes the same value in the document. Where one does
+not, the windows without any changed value still count.
 """
 
 from __future__ import annotations
@@ -156,9 +156,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 
     lined = seen.join(items, ["hash", "size"]).where(F.size("slots") == F.size("doc_slots")).withColumn("shift", F.col("doc_at") - F.col("at"))
     pairs = F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("a"), F.col("doc_slots").alias("b"))))
-    runs = lined.groupBy("doc", "item_id", "shift").agg(F.countDistinct("at").alias("n"), F.max("of").alias("of"), F.array_distinct(pairs).alias("p"))
-    different = "size(array_distinct(transform(p, x -> x.{}))) = size(p)"
-    steady = runs.where(f"{different.format('a')} and {different.format('b')}")
+    runs = lined.groupBy("doc", "item_id", "shift").agg(F.size(F.collect_set("at")).alias("n"), F.size(F.collect_set(F.when(F.col("slots") == F.col("doc_slots"), F.col("at")))).alias("same"), F.max("of").alias("of"), F.array_distinct(pairs).alias("p"))
+    steady = runs.withColumn("n", F.expr("if(size(array_distinct(transform(p, x -> x.a))) = size(p), n, same)")).where("n > 0")
     share = F.least(F.lit(1.0), F.sum("n") / F.max("of"))
     matches = steady.groupBy("doc", "item_id").agg(share.alias("share"), F.max(F.expr("size(filter(p, x -> x.a <> x.b))")).alias("new_values")).where(F.col("share") >= min_share)
     return materialize(matches, work_dir(spark, "matches")).select("doc.doc_id", "item_id", "share", "new_values", "doc.doc_key")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vitrina.llm import (
     attention_lm, components, decontamination, fingerprints, html_extraction, jaccard_join, language_id, line_dedup, mixing, quality, sharding)
 
@@ -77,6 +78,14 @@ def test_jaccard_components_match_brute_force(spark):
     assert got == {i: (len(sets[i]), low[i]) for i in range(len(rows))}
 
 
+def test_texts_that_share_an_id_are_kept_apart(spark):
+    copied = made_up(1, 60)
+    own = {i: made_up(i, 60) for i in range(2, 8)}
+    rows = [(1, copied), *((i, copied) for i in own), *own.items()]
+    kept = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), "")
+    assert sorted(map(tuple, kept.collect())) == [(1, copied), *own.items()]
+
+
 def test_benchmark_items_are_found_with_other_values(spark):
     item = "A train leaves the old station with 12 waggons and meets Anna after 40 km so how many waggons are left when 12 go"
     moved = item.replace("12", "31").replace("Anna", "Peter").replace("40", "77")

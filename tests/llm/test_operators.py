@@ -176,7 +176,7 @@ def test_labels_of_the_layout_keep_the_article():
 
 
 def main_texts(spark, pages: list[str]) -> list[str]:
-    rows = [(i, "https://a.example/", page) for i, page in enumerate(pages)]
+    rows = [(pages.index(page), "https://a.example/", page) for page in pages]
     found = html_extraction.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     return [r.text for r in sorted(found)]
 

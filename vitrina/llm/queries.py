@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import attention_lm, decontamination, fingerprints, html_extraction, jaccard_join, language_id, line_dedup, mixing, quality, sharding
+from vitrina.llm import attention_lm, decontamination, fingerprints, html_extraction, jaccard_join, language_id, line_dedup, mixing, quality, secret_scan, sharding
 from vitrina.sources.tables import table_path
 
 
@@ -75,3 +75,9 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 24 shards of near-equal bytes."""
     return sharding.shard_documents(_table(spark, folder, "documents"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: by rule, and those that look like the ones found by rule."""
+    docs = _table(spark, folder, "documents")
+    return secret_scan.secrets_report(docs, secret_scan.train(secret_scan.labelled_candidates(docs)))

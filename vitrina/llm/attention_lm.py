@@ -369,7 +369,7 @@ def score_texts(docs: DataFrame, training: DataFrame, vocabulary: str | None = N
     scored = materialize(rows.mapInArrow(score, f"doc_id {kind}, row long, n_tokens long, hits long, logs double, rare array<long>, score double"), work_dir(spark, "scores"))
     looked_up = scored.select("row", F.explode("rare").alias("word")).join(counts, "word").groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("extra"))
     end = float(np.log10(1 + ends))
-    space = float(np.log10(total + distinct + (ends > 0) + 0.0)) if total else 0.0
+    space = float(np.log10(total + distinct + (ends > 0) + 1.0)) if total else 0.0
     return scored.join(looked_up, "row", "left").select(
         "doc_id", "n_tokens", (F.col("hits") + F.coalesce("more", F.lit(0)) + int(ends > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("extra", F.lit(0.0)) + F.lit(end) - F.col("n_tokens") * F.lit(space)).alias("base_score"), "score")

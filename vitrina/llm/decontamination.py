@@ -156,8 +156,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
 
     lined = seen.join(items, ["hash", "size"]).where(F.size("slots") == F.size("doc_slots")).withColumn("shift", F.col("doc_at") - F.col("at"))
     pairs = F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("a"), F.col("doc_slots").alias("b"))))
-    runs = lined.groupBy("doc", "item_id", "shift").agg(F.size(F.collect_set("at")).alias("n"), F.size(F.collect_set(F.when(F.col("slots") == F.col("doc_slots"), F.col("at")))).alias("same"), F.max("of").alias("of"), F.array_distinct(pairs).alias("p"))
-    steady = runs.withColumn("n", F.expr("if(size(array_distinct(transform(p, x -> x.a))) = size(p), n, same)")).where("n > 0")
-    share = F.least(F.lit(1.0), F.sum("n") / F.max("of"))
+    runs = lined.groupBy("doc", "item_id", "shift").agg(F.collect_set("at").alias("windows"), F.collect_set(F.when(F.col("slots") == F.col("doc_slots"), F.col("at"))).alias("same"), F.max("of").alias("of"), F.array_distinct(pairs).alias("p"))
+    steady = runs.withColumn("windows", F.expr("if(size(array_distinct(transform(p, x -> x.a))) = size(p), windows, same)")).where("size(windows) > 0")
+    # A window of the item counts once, however often the document holds it.
+    share = F.size(F.array_distinct(F.flatten(F.collect_set("windows")))) / F.max("of")
     matches = steady.groupBy("doc", "item_id").agg(share.alias("share"), F.max(F.expr("size(filter(p, x -> x.a <> x.b))")).alias("new_values")).where(F.col("share") >= min_share)
     return materialize(matches, work_dir(spark, "matches")).select("doc.doc_id", "item_id", "share", "new_values", "doc.doc_key")

@@ -21,7 +21,7 @@ from vitrina.session import materialize, work_dir
 
 UNKNOWN = "und"
 _SIZE = 1 << 13
-_LETTERS = 0x30000
+_LETTERS = 0x110000
 _PART = 1 << 20
 
 
@@ -49,7 +49,7 @@ def ngrams(text: str | None, letters: np.ndarray) -> np.ndarray | None:
     counts = np.zeros(_SIZE, np.float32)
     for start in range(0, len(text), _PART):
         codes = np.frombuffer(text[start : start + _PART].lower().encode("utf-32-le", "replace"), np.uint32)
-        codes = np.where(codes < _LETTERS, letters[np.minimum(codes, _LETTERS - 1)], 0)
+        codes = letters[codes]
         solid = codes > 0
         if not solid.any():
             continue

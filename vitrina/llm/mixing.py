@@ -92,7 +92,7 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, entropy: float | None
     inside = last.join(edge, F.col("source").eqNullSafe(F.col("_s")) & (F.col("bucket") == F.col("_b")))
     run = F.sum("words").over(Window.partitionBy("_s").orderBy("place"))
     cuts = inside.withColumn("run", F.col("start") + run).where("run > rest").groupBy(F.col("_s")).agg(F.min("place").alias("cut"))
-    plan = materialize(plan.join(cuts, F.col("source").eqNullSafe(F.col("_s")), "left").select(F.col("source").alias("_source"), "blocks", "repeats", F.coalesce("cut", F.lit(1.0)).alias("cut")), work_dir(spark, "mixture"))
+    plan = materialize(plan.join(cuts, F.col("source").eqNullSafe(F.col("_s")), "left").select(F.col("source").alias("_source"), F.col("blocks").alias("_blocks"), F.col("repeats").alias("_repeats"), F.coalesce("cut", F.lit(1.0)).alias("_cut")), work_dir(spark, "mixture"))
 
-    drawn = docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("draw", F.explode(F.expr("sequence(0L, blocks)"))).withColumn("place", _place(F.col("draw")))
-    return drawn.where("draw < blocks or place < cut").withColumn("place", (F.col("draw") + F.col("place")) / F.col("repeats")).drop("_own", "_source", "blocks", "repeats", "cut")
+    drawn = docs.join(plan, F.col("source").eqNullSafe(F.col("_source"))).withColumn("draw", F.explode(F.expr("sequence(0L, _blocks)"))).withColumn("place", _place(F.col("draw")))
+    return drawn.where("draw < _blocks or place < _cut").withColumn("place", (F.col("draw") + F.col("place")) / F.col("_repeats")).drop("_own", "_source", "_blocks", "_repeats", "_cut")

@@ -16,6 +16,8 @@ by cart line, so no session is folded in Python:
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,6 +89,33 @@ def cart_state(parsed: DataFrame) -> DataFrame:
     return fold_lines(parsed.where(F.col("valid")))
 
 
+def with_expiry(parsed: DataFrame, period: timedelta,
+                slice_width: int = ordered.DEFAULT_SLICE_WIDTH) -> DataFrame:
+    """Events plus a ``clear`` before every request that comes more than
+    ``period`` after all earlier ones of its session.
+
+    Rejected requests keep a cart alive like any other. The clear takes the
+    place just before its request, so an event that arrives late and fills the
+    gap also takes the clear away when the session is folded again.
+    """
+    seen = ordered.max_before(parsed, ["session_id"], "seq", "ts", "_before", slice_width)
+    gaps = seen.where(F.col("ts") > F.col("_before") + F.lit(period))
+    clears = gaps.select("session_id", (F.col("seq") - 1).alias("seq"), "ts",
+                         F.lit(CLEAR).alias("op"), F.lit(True).alias("valid"))
+    return parsed.unionByName(clears, allowMissingColumns=True)
+
+
+def expiring_cart_state(parsed: DataFrame, period: timedelta,
+                        slice_width: int = ordered.DEFAULT_SLICE_WIDTH) -> DataFrame:
+    """Final carts when a cart expires after ``period`` without requests;
+    time ends with the latest request of all sessions."""
+    latest = parsed.groupBy("session_id").agg(F.max("ts").alias("_ts"))
+    end = parsed.agg(F.max("ts").alias("_end"))
+    alive = (latest.join(F.broadcast(end), F.col("_ts") + F.lit(period) >= F.col("_end"))
+             .select("session_id"))
+    return cart_state(with_expiry(parsed, period, slice_width)).join(alive, "session_id", "left_semi")
+
+
 def cart_counts(events: DataFrame, lines: DataFrame) -> DataFrame:
     """Per session in the log: total quantity of its final cart, 0 if empty."""
     sessions = events.select("session_id").distinct()

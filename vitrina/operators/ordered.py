@@ -58,6 +58,34 @@ def latest_non_null(
             .drop("_slice", "_local", "_carry"))
 
 
+def max_before(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    slice_width: int = DEFAULT_SLICE_WIDTH,
+) -> DataFrame:
+    """Add ``out_col`` = the largest ``value_col`` of the group's rows before
+    each row by ``order_col``; NULL for the first one.
+
+    The maximum runs inside (group, slice) windows and takes in that of all
+    earlier slices from a one-row-per-slice summary.
+    """
+    g = list(group_cols)
+    sliced = df.withColumn("_slice", slice_of(order_col, slice_width))
+    w_local = (Window.partitionBy(*g, "_slice").orderBy(order_col)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    summary = sliced.groupBy(*g, "_slice").agg(F.max(value_col).alias("_max"))
+    w_carry = (Window.partitionBy(*g).orderBy("_slice")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select(*g, "_slice", F.max("_max").over(w_carry).alias("_carry"))
+    return (sliced.withColumn("_local", F.max(value_col).over(w_local))
+            .join(carry, [*g, "_slice"], "left")
+            .withColumn(out_col, F.greatest("_local", "_carry"))
+            .drop("_slice", "_local", "_carry"))
+
+
 def positions(
     df: DataFrame,
     group_cols: Sequence[str],

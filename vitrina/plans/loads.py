@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import ingest, merge, quality
+from vitrina.operators import history, ingest, merge, quality, repair
 from vitrina.operators.views import subcategory_names
 from vitrina.session import materialize, work_dir
-from vitrina.sources.catalog_store import CatalogStore, gate_against
+from vitrina.sources.catalog_store import CatalogStore, IntegrityGate, gate_against
 from vitrina.sources.tables import read_catalog, read_sheet_rows
 
 
@@ -210,3 +210,25 @@ def entity_taxonomy_drift(spark: SparkSession, folder: str) -> DataFrame:
 def conflicting_values(spark: SparkSession, folder: str) -> DataFrame:
     """Value pairs stored with more than one row, and which value stands."""
     return quality.conflicting_values(read_catalog(spark, folder))
+
+
+def repair_catalog(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Repair the stored catalog and publish it as a new version, once it keeps
+    all rules but those of length. Returns which row now stands for each stored
+    id; dropped rows are also written to a table of their own."""
+    work = work_dir(spark, "catalog-repair")
+    found = repair.repair_catalog(read_catalog(spark, folder), f"{work}/outcome")
+    found.dropped.write.parquet(f"{work}/dropped")
+    CatalogStore(spark, store_root or f"{work}/catalog").publish(
+        found.catalog, IntegrityGate(None, tolerated=("length",)))
+    return found.standing
+
+
+def value_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which workbook gave each value, and from when to when it stood."""
+    return history.value_history(ingest.clean_rows(read_sheet_rows(spark, folder)))
+
+
+def unloaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Workbook rows whose characteristic or value is not loaded, with the reason."""
+    return history.unloaded_rows(_staged_once(spark, folder, "unloaded-rows").clean)

@@ -9,6 +9,7 @@ from tests.fixtures import edge_catalog
 from tests.test_ingest import golden_sheet
 from vitrina.operators import ingest, merge, quality
 from vitrina.session import work_dir
+from vitrina.sources import catalog_store
 from vitrina.sources.catalog_store import CatalogStore, LoadRejected, gate_against
 from vitrina.sources.tables import Catalog, read_catalog, read_sheet_rows
 from vitrina.streaming.loads import WorkbookLoader
@@ -100,11 +101,12 @@ def test_one_pass_over_workbooks_equals_loading_them_one_by_one(spark):
     store.publish(stored)
     for book in books:
         current = store.read()
-        store.publish(merge.merge_load(current, ingest.Staged(book)).catalog(current))
+        store.publish(_load(current, book).catalog(current))
     sequential = store.read()
 
     together = books[0].unionByName(books[1]).unionByName(books[2])
-    one_pass = merge.merge_load(stored, ingest.Staged(together, per_workbook=True)).catalog(stored)
+    staged = ingest.Staged(together, per_workbook=True).persisted()
+    one_pass = merge.merge_load(stored, staged).persisted().catalog(stored)
 
     def named(cat):
         ents = rows_of(cat.entities.select("id", "name", "category", "subcategory", "subcategory_id"))
@@ -141,17 +143,52 @@ def test_metadata_follows_the_characteristic_of_the_stored_value(spark):
         ("Loose", "power", "7", "W", "kept")]
 
 
-def test_one_workbook_per_trigger_is_one_version_with_row_counts(spark):
+@pytest.mark.parametrize("together", [False, True])
+def test_every_workbook_is_one_version_with_row_counts(spark, together):
     cat = edge_catalog(spark)
     root = work_dir(spark, "versions")
     store = CatalogStore(spark, f"{root}/catalog")
     store.publish(cat)
-    books = [golden_sheet(spark, "b.xlsx"), golden_sheet(spark, "a.xlsx")]
+    books = [golden_sheet(spark, "b.xlsx"),
+             golden_sheet(spark, "a.xlsx").withColumn("received_at", F.expr("received_at + interval 1 day"))]
     loader = WorkbookLoader(spark, store, f"{root}/work")
-    for batch_id, book in enumerate([*books, books[0]]):
+    for batch_id, book in enumerate([books[0].unionByName(books[1])] if together else [*books, books[0]]):
         loader.apply_batch(book, batch_id)
     commits = store.commits().orderBy("version").collect()
     assert [[w.source for w in c.workbooks] for c in commits] == [[], ["b.xlsx"], ["a.xlsx"]]
     now = store.read()
     assert commits[-1].characteristic_rows == now.entity_characteristics.count() == 9
     assert commits[-1].value_rows == now.object_values.count() == 12
+    # The second workbook repeats the first: it has a version, and no table changes.
+    assert commits[-1].tables == commits[-2].tables
+
+
+def workbooks(spark):
+    """Three workbooks made up for the test; each changes some values, units and places of the last."""
+    from datetime import datetime
+
+    base = golden_sheet(spark, "a.xlsx")
+    second = (golden_sheet(spark, "b.xlsx").withColumn("received_at", F.lit(datetime(2026, 3, 2)))
+              .withColumn("c8", F.when(F.col("row_no") == 16, F.lit("чёрный")).otherwise(F.col("c8")))
+              .withColumn("c14", F.when(F.col("row_no") == 15, F.lit("Офис")).otherwise(F.col("c14")))
+              .withColumn("c10", F.when(F.col("row_no") == 9, F.lit(None)).otherwise(F.col("c10"))))
+    third = (golden_sheet(spark, "c.xlsx").withColumn("received_at", F.lit(datetime(2026, 3, 3)))
+             .where(F.col("row_no") <= 12).withColumn("c1", F.regexp_replace("c1", "Насос", "Drill"))
+             .withColumn("c11", F.when(F.col("row_no") == 8, F.lit("Помпы")).otherwise(F.col("c11"))))
+    return [base, second, third]
+
+
+def test_versions_of_one_batch_equal_loads_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(catalog_store, "MAX_CHANGES", 2)
+    stored, books = edge_catalog(spark), workbooks(spark)
+    root = work_dir(spark, "by-load")
+    one_by_one, together = (CatalogStore(spark, f"{root}/{n}") for n in ("one", "all"))
+    for store in (one_by_one, together):
+        store.publish(stored)
+    for book in books:
+        current = one_by_one.read()
+        one_by_one.publish(_load(current, book).catalog(current))
+    WorkbookLoader(spark, together, f"{root}/work").apply_batch(books[0].unionByName(books[1]).unionByName(books[2]), 0)
+    for version in (2, 3, 4):
+        for name, table in one_by_one.read(version).tables().items():
+            assert rows_of(table.distinct()) == rows_of(getattr(together.read(version), name).distinct()), (version, name)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # The variant marker that ends an object name: "<family> тип <number>".
 VARIANT_MARKER = "тип"
 # One trailing "(whitespace run) тип (whitespace run) digits" at the very end
-# of the text. (?U) makes \s and \d follow Unicode, so no-break spaces count.
-_VARIANT_SUFFIX = r"(?U)\s+" + VARIANT_MARKER + r"\s+\d+\z"
+# of the text, or before its final line feed. (?U) makes \s and \d follow
+# Unicode, so no-break spaces count.
+_VARIANT_SUFFIX = r"(?U)\s+" + VARIANT_MARKER + r"\s+\d+\n?\z"
 # Leading or trailing runs of Unicode whitespace.
 _EDGE_SPACE = r"(?U)^\s+|\s+\z"
 
@@ -29,7 +30,7 @@ def entity_name(name) -> Column:
     """Product-family name of a variant name: drop one trailing 'тип N'.
 
     Case-sensitive ('Тип' stays); a trailing space after the digits keeps
-    the name whole; only one suffix goes, so 'A тип 1 тип 2' gives 'A тип 1'.
+    the name whole, a single final line feed goes with them; only one suffix goes, so 'A тип 1 тип 2' gives 'A тип 1'.
     """
     return F.regexp_replace(_c(name), _VARIANT_SUFFIX, "")
 

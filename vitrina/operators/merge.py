@@ -22,26 +22,27 @@ from vitrina.sources.tables import Catalog
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
 
-def with_free_ids(merged: DataFrame, table: str, *parts: str) -> DataFrame:
-    """Merged rows in which no new row has the id of another row.
+def with_new_ids(rows: DataFrame, stored: DataFrame, table: str, *parts: str) -> DataFrame:
+    """``rows`` with the ``id`` each gets if it is new, from its natural-key path.
 
-    New rows whose id is taken get a second hash of the same path instead.
-    Stored rows keep their ids.
+    A row whose id belongs to a stored row or to another of ``rows`` gets a
+    second hash of the same path instead. Only the new rows go through a
+    window; of the stored table only ids are read.
     """
-    new = F.col("status") == INSERTED if "status" in merged.columns else F.col("inserted")
-    taken = F.count("*").over(Window.partitionBy("id")) > 1
-    return merged.withColumn(
-        "id", F.when(new & taken, stable_id(table, *parts, F.lit("second"))).otherwise(F.col("id")))
+    taken = stored.select("id").distinct().withColumn("_taken", F.lit(True))
+    shared = F.count("*").over(Window.partitionBy("id")) > 1
+    return (rows.withColumn("id", stable_id(table, *parts)).withColumn("_shared", shared).join(taken, "id", "left")
+            .withColumn("id", F.when(F.col("_shared") | F.col("_taken"), stable_id(table, *parts, F.lit("second")))
+                        .otherwise(F.col("id"))).drop("_shared", "_taken"))
 
 
 def merge_categories(stored: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """(name, id, inserted): stored categories plus new staged names."""
     old = stored.select("name", "id", F.lit(False).alias("inserted"))
     new = (taxonomy.where(F.col("level") == "category").select(F.col("category").alias("name"))
-           .distinct().join(stored.select("name"), "name", "left_anti")
-           .select("name", stable_id("categories", "name").alias("id"),
-                   F.lit(True).alias("inserted")))
-    return old.unionByName(new)
+           .distinct().join(stored.select("name"), "name", "left_anti"))
+    return old.unionByName(with_new_ids(new, stored, "categories", "name")
+                           .select("name", "id", F.lit(True).alias("inserted")))
 
 
 def merge_subcategories(stored: DataFrame, categories: DataFrame,
@@ -54,10 +55,9 @@ def merge_subcategories(stored: DataFrame, categories: DataFrame,
     pairs = (taxonomy.where((F.col("level") == "subcategory") & F.col("category").isNotNull())
              .select("category", F.col("subcategory").alias("name")).distinct())
     new = (pairs.join(parents, "category", "inner")
-           .join(stored.select("category_id", "name"), ["category_id", "name"], "left_anti")
-           .select("category", "name", stable_id("subcategories", "category", "name").alias("id"),
-                   "category_id", F.lit(True).alias("inserted")))
-    return old.unionByName(new)
+           .join(stored.select("category_id", "name"), ["category_id", "name"], "left_anti"))
+    return old.unionByName(with_new_ids(new, stored, "subcategories", "category", "name")
+                           .select("category", "name", "id", "category_id", F.lit(True).alias("inserted")))
 
 
 def resolve_subcategory(entities: DataFrame, subcategories: DataFrame) -> DataFrame:
@@ -71,8 +71,9 @@ def resolve_subcategory(entities: DataFrame, subcategories: DataFrame) -> DataFr
 
 def upsert_entities(stored: DataFrame, staged: DataFrame, subcategories: DataFrame) -> DataFrame:
     """(name, id, description, category, subcategory, subcategory_id, inserted)."""
-    incoming = resolve_subcategory(staged, subcategories).select(
-        F.col("entity").alias("name"), F.col("category").alias("_category"),
+    linked = with_new_ids(resolve_subcategory(staged, subcategories), stored, "entities", "entity")
+    incoming = linked.select(
+        F.col("entity").alias("name"), F.col("id").alias("_new_id"), F.col("category").alias("_category"),
         F.col("subcategory").alias("_subcategory"), F.col("subcategory_id").alias("_sub_id"),
         F.lit(True).alias("_staged"))
     j = stored.join(incoming, "name", "full_outer")
@@ -80,7 +81,7 @@ def upsert_entities(stored: DataFrame, staged: DataFrame, subcategories: DataFra
     is_new = F.col("id").isNull()
     return j.select(
         "name",
-        F.when(is_new, stable_id("entities", "name")).otherwise(F.col("id")).alias("id"),
+        F.coalesce("id", "_new_id").alias("id"),
         F.col("description"),
         F.when(staged_row, F.col("_category")).otherwise(F.col("category")).alias("category"),
         F.when(staged_row, F.col("_subcategory")).otherwise(F.col("subcategory")).alias("subcategory"),
@@ -98,7 +99,8 @@ def upsert_characteristics(stored: DataFrame, stored_entities: DataFrame,
     unit overwrite, NULL included."""
     old = stored.join(_entity_names(stored_entities), "entity_id", "inner").select(
         "entity", "name", "id", "data_type", "unit")
-    incoming = staged.select("entity", F.col("characteristic").alias("name"),
+    named = with_new_ids(staged, stored, "entity_characteristics", "entity", "characteristic")
+    incoming = named.select("entity", F.col("characteristic").alias("name"), F.col("id").alias("_new_id"),
                              F.col("data_type").alias("_dt"), F.col("unit").alias("_unit"),
                              F.lit(True).alias("_staged"))
     j = old.join(incoming, ["entity", "name"], "full_outer")
@@ -106,8 +108,7 @@ def upsert_characteristics(stored: DataFrame, stored_entities: DataFrame,
     is_new = F.col("id").isNull()
     return j.select(
         "entity", "name",
-        F.when(is_new, stable_id("entity_characteristics", "entity", "name"))
-        .otherwise(F.col("id")).alias("id"),
+        F.coalesce("id", "_new_id").alias("id"),
         F.when(staged_row, F.col("_dt")).otherwise(F.col("data_type")).alias("data_type"),
         F.when(staged_row, F.col("_unit")).otherwise(F.col("unit")).alias("unit"),
         is_new.alias("inserted"))
@@ -118,10 +119,9 @@ def merge_objects(stored: DataFrame, stored_entities: DataFrame, staged: DataFra
     old = (stored.dropDuplicates(["id"]).join(_entity_names(stored_entities), "entity_id", "inner")
            .select("entity", "name", "id", F.lit(False).alias("inserted")))
     new = (staged.select("entity", F.col("object").alias("name")).distinct()
-           .join(old.select("entity", "name"), ["entity", "name"], "left_anti")
-           .select("entity", "name", stable_id("objects", "entity", "name").alias("id"),
-                   F.lit(True).alias("inserted")))
-    return old.unionByName(new)
+           .join(old.select("entity", "name"), ["entity", "name"], "left_anti"))
+    return old.unionByName(with_new_ids(new, stored, "objects", "entity", "name")
+                           .select("entity", "name", "id", F.lit(True).alias("inserted")))
 
 
 def stored_value_names(cat: Catalog) -> DataFrame:
@@ -142,12 +142,13 @@ def stored_value_names(cat: Catalog) -> DataFrame:
                     F.col("t.characteristic_id").alias("characteristic_id")))
 
 
-def upsert_values(stored_names: DataFrame, staged: DataFrame) -> DataFrame:
+def upsert_values(stored_names: DataFrame, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """(entity, object, characteristic, value, status, id, characteristic_id):
     staged values overwrite; stored values absent from the load survive as
     'kept'. A new value has no characteristic_id yet."""
     keys = ["entity", "object", "characteristic"]
-    incoming = staged.select(*keys, F.col("value").alias("_value"), F.lit(True).alias("_staged"))
+    incoming = with_new_ids(staged, stored, "object_values", *keys).select(
+        *keys, F.col("id").alias("_new_id"), F.col("value").alias("_value"), F.lit(True).alias("_staged"))
     j = stored_names.select(*keys, "id", "value", "characteristic_id").join(incoming, keys, "full_outer")
     staged_row = F.col("_staged").isNotNull()
     status = (F.when(F.col("id").isNull(), F.lit(INSERTED))
@@ -155,7 +156,7 @@ def upsert_values(stored_names: DataFrame, staged: DataFrame) -> DataFrame:
     return j.select(
         *keys, F.when(staged_row, F.col("_value")).otherwise(F.col("value")).alias("value"),
         status.alias("status"),
-        F.coalesce(F.col("id"), stable_id("object_values", *keys)).alias("id"),
+        F.coalesce("id", "_new_id").alias("id"),
         "characteristic_id")
 
 
@@ -246,24 +247,18 @@ class MergeResult:
 
 def merge_taxonomy(stored: Catalog, taxonomy: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merged categories and subcategories, with unique ids."""
-    cats = with_free_ids(merge_categories(stored.categories, taxonomy), "categories", "name")
-    subs = merge_subcategories(stored.subcategories, cats, taxonomy)
-    return cats, with_free_ids(subs, "subcategories", "category", "name")
+    cats = merge_categories(stored.categories, taxonomy)
+    return cats, merge_subcategories(stored.subcategories, cats, taxonomy)
 
 
 def merge_load(stored: Catalog, staged: Staged) -> MergeResult:
     """One incremental load of staged workbooks into the stored catalog."""
     cats, subs = merge_taxonomy(stored, staged.taxonomy)
-    ents = with_free_ids(upsert_entities(stored.entities, staged.entities, subs), "entities", "name")
-    chars = with_free_ids(
-        upsert_characteristics(stored.entity_characteristics, stored.entities,
-                               staged.characteristics),
-        "entity_characteristics", "entity", "name")
-    objs = with_free_ids(merge_objects(stored.objects, stored.entities, staged.objects),
-                         "objects", "entity", "name")
+    ents = upsert_entities(stored.entities, staged.entities, subs)
+    chars = upsert_characteristics(stored.entity_characteristics, stored.entities, staged.characteristics)
+    objs = merge_objects(stored.objects, stored.entities, staged.objects)
     names = stored_value_names(stored)
-    vals = with_free_ids(upsert_values(names, staged.values),
-                         "object_values", "entity", "object", "characteristic")
+    vals = upsert_values(names, staged.values, stored.object_values)
     return MergeResult(staged, cats, subs, ents, chars, objs, vals, names)
 
 

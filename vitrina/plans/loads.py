@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import history, ingest, merge, quality, repair
+from vitrina.operators import compare, history, ingest, merge, quality, repair
 from vitrina.operators.views import subcategory_names
 from vitrina.session import materialize, work_dir
 from vitrina.sources.catalog_store import CatalogStore, IntegrityGate, gate_against
@@ -124,8 +124,7 @@ def upsert_entities(spark: SparkSession, folder: str) -> DataFrame:
     families = _families_once(spark, folder, "upsert-entities")
     stored = read_catalog(spark, folder)
     _, subcategories = merge.merge_taxonomy(stored, ingest.stage_taxonomy(families))
-    return merge.with_free_ids(merge.upsert_entities(stored.entities, families, subcategories),
-                               "entities", "name")
+    return merge.upsert_entities(stored.entities, families, subcategories)
 
 
 def upsert_characteristics(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,3 +231,12 @@ def value_history(spark: SparkSession, folder: str) -> DataFrame:
 def unloaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Workbook rows whose characteristic or value is not loaded, with the reason."""
     return history.unloaded_rows(_staged_once(spark, folder, "unloaded-rows").clean)
+
+
+def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full reload from all workbooks would add to, remove from and
+    change in the repaired stored catalog."""
+    work = work_dir(spark, "catalog-changes")
+    old = repair.repair_catalog(read_catalog(spark, folder), f"{work}/repair").catalog
+    new = merge.full_catalog(_staged_once(spark, folder, "reload-clean").materialized(f"{work}/staged"))
+    return compare.catalog_changes(old, new)

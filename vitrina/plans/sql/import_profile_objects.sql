@@ -7,7 +7,7 @@ d AS (SELECT * FROM k WHERE rn > 4),
 f AS (SELECT *, last_value(c1 IGNORE NULLS) OVER (PARTITION BY source ORDER BY row_no
                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS obj FROM d),
 clean AS (
-  SELECT source, row_no, regexp_replace(obj, '[\s\x{85}\p{Z}]+тип[\s\x{85}\p{Z}]+[0-9]+$', '') AS entity,
+  SELECT source, row_no, regexp_replace(obj, '[\s\x{85}\p{Z}]+тип[\s\x{85}\p{Z}]+[0-9]+\n?$', '') AS entity,
          obj AS object, c5 AS characteristic,
          CASE WHEN c6 IS NOT NULL AND c7 IS NOT NULL THEN c6 || '...' || c7
               WHEN c6 IS NOT NULL THEN '≥' || c6 WHEN c7 IS NOT NULL THEN '≤' || c7

@@ -12,9 +12,9 @@ def _eval(spark, values, fn, schema="s string"):
 
 def test_entity_name_cases(spark):
     names = ["A тип 1", "A тип 1", "A тип 1 тип 2", "A Тип 1", "тип 1", "A тип 1 ",
-             " тип 1", "Стол", None]
+             " тип 1", "Стол", None, "A тип 1\n", "A тип 1\n\n"]
     assert _eval(spark, names, text.entity_name) == [
-        "A", "A", "A тип 1", "A Тип 1", "тип 1", "A тип 1 ", "", "Стол", None]
+        "A", "A", "A тип 1", "A Тип 1", "тип 1", "A тип 1 ", "", "Стол", None, "A", "A тип 1\n\n"]
 
 
 def test_compose_value_precedence(spark):

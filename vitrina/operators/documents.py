@@ -17,6 +17,7 @@ from vitrina.functions import text
 from vitrina.operators import ordered
 from vitrina.operators.views import (entity_taxonomy, object_rows, unique_objects,
                                      valued_rows, with_children)
+from vitrina.session import materialize, work_dir
 from vitrina.sources.tables import Catalog
 
 def empty_map():
@@ -210,10 +211,12 @@ def documents_for_objects(cat: Catalog, chosen: DataFrame, keys: list[str],
     the chosen objects, and only the characteristics those objects carry.
 
     ``chosen``: keys + object_id + details, which each object then carries.
-    Objects must be stored under a stored entity; others drop out.
+    Objects must be stored under a stored entity; others drop out. The chosen
+    objects are written once, as maps, characteristics and documents all read them.
     """
     objs = stored_objects(cat)
-    sel = chosen.select(*keys, "object_id", *details).distinct().join(objs, "object_id", "inner")
+    sel = materialize(chosen.select(*keys, "object_id", *details).distinct().join(objs, "object_id", "inner"),
+                      work_dir(chosen.sparkSession, "chosen-objects"))
     nested = nest_objects(objects_with_maps(cat, sel), [*keys, "entity_id"], details)
     chars = valued_characteristics(cat, sel, [*keys, "entity_id"])
     et = entity_taxonomy(cat)

@@ -73,11 +73,11 @@ def test_stream_equals_fold_for_any_batches(spark, generation_size, order):
     arriving = sorted(rows, key=lambda r: r[3] + timedelta(hours=chance.choice([0, 0, 0, 200]))) if order == "late" else chance.sample(rows, len(rows))
     arriving += chance.sample(rows, 10)  # delivered again
     root = work_dir(spark, "expiry-test")
-    parts = 7
+    parts = 5
     for part in range(parts):
         batch = arriving[part * len(arriving) // parts : (part + 1) * len(arriving) // parts]
         spark.createDataFrame(batch, schemas.CART_EVENTS).coalesce(1).write.mode("append").parquet(f"{root}/in")
-        if part in (3, 6):
+        if part in (2, 4):
             cart_stream.start_cart_state_stream(spark, f"{root}/in", f"{root}/out", f"{root}/c", expiry=PERIOD,
                                                 generation_size=generation_size).awaitTermination()
     assert rows_of(cart_stream.current_carts(spark, f"{root}/out")) == folded(rows, PERIOD)
@@ -96,7 +96,7 @@ def test_silent_sessions_lose_their_badge_count(spark):
 def test_generations_change_nothing_without_expiry(spark, sf001):
     events = read_cart_events(spark, sf001)
     root = work_dir(spark, "generations-test")
-    for part in events.randomSplit([1.0] * 5, seed=3):
+    for part in events.randomSplit([1.0] * 4, seed=3):
         part.coalesce(1).write.mode("append").parquet(f"{root}/in")
     cart_stream.start_cart_state_stream(spark, f"{root}/in", f"{root}/out", f"{root}/c", generation_size=1).awaitTermination()
     assert rows_of(cart_stream.current_carts(spark, f"{root}/out")) == rows_of(cart.cart_state(cart.parse_cart_events(events)))

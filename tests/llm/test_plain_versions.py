@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections import Counter
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.test_operators import made_up
-from vitrina.llm import attention_lm, decontamination, language_id, mixing
+from vitrina.llm import attention_lm, decontamination, fingerprints, language_id, mixing
 
 
 def test_word_count_scores_follow_their_formula(spark, monkeypatch):
@@ -46,3 +47,14 @@ def test_mixing_keeps_columns_of_any_name(spark):
     drawn = mixing.mix_sources(docs)
     assert drawn.columns == [*docs.columns, "draw", "place"]
     assert drawn.where(F.col("cut") != F.col("doc_id")).count() == 0 and drawn.count() == 5
+
+
+def test_fingerprints_of_ids_far_apart(spark):
+    ids = [-2 ** 63, -5, 0, 7, 2 ** 63 - 1]
+    texts = {i: made_up(n, 30) for n, i in enumerate(ids)}
+    rows = fingerprints.fingerprint_report(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    for row in rows:
+        own, following = texts[row.doc_id], texts[ids[ids.index(row.doc_id) - 1]]
+        third = len(own) // 3
+        assert row.edited_sha256 == hashlib.sha256((own[: len(own) - third] + following[:third]).encode()).hexdigest()
+    assert len(rows) == len(ids)

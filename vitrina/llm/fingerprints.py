@@ -84,7 +84,9 @@ def in_stretches(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
     stretches = 1 + count // _ROWS_PER_STRETCH
     width = 1 if low is None else (high - low) // stretches + 1
     order = [F.col("doc_id").desc_nulls_last(), F.col("key")]
-    stretch = F.coalesce(F.floor((F.lit(high) - F.col("doc_id")) / F.lit(width)), F.lit(stretches + 1)).cast("long")
+    # Doubles keep the order of ids, and the distance of any two of them fits.
+    below = F.lit(None if high is None else float(high)).cast("double") - F.col("doc_id").cast("double")
+    stretch = F.coalesce(F.floor(below / F.lit(float(width))), F.lit(stretches + 1)).cast("long")
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text")).withColumn("stretch", stretch)
     first = rows.groupBy("stretch").agg(F.max(F.struct("doc_id", F.bitwise_not("key").alias("key"))).alias("top"))
     before = F.lag("stretch").over(Window.orderBy("stretch"))

@@ -63,8 +63,30 @@ class _Values(dict):
         return value
 
 
-def _template(known: _Templates, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """(template hashes, which are slots, raw words) of a text; a line break ends a sentence."""
+def _common_words(benchmark: DataFrame) -> np.ndarray:
+    """A filter of the words that the benchmark writes in lower case; those are no names."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Templates()
+        for batch in small_batches(batches):
+            found = {known[w] >> 64 - _FILTER_BITS for t in texts(batch.column("text")) for w in (t or b"").split() if not known[w] & (_SLOT | _CAPITAL | _EMPTY)}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.int64())], ["slot"])
+
+    return _filter(benchmark.select("text").mapInArrow(words, "slot long"))
+
+
+def _filter(slots: DataFrame) -> np.ndarray:
+    """Which places of a filter are taken: at most one row for each reaches the driver."""
+    taken = np.zeros(1 << _FILTER_BITS, bool)
+    taken[slots.distinct().toPandas()["slot"].to_numpy("int64")] = True
+    return taken
+
+
+def _template(known: _Templates, common: np.ndarray, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """(template hashes, which are slots, raw words) of a text; a line break ends a sentence.
+
+    A capitalised word is a name, but at the start of a sentence only if it is not ``common``.
+    """
     if len(known) > 300_000:
         known.clear()
     raw = text.replace(b"\n", " ␞ ".encode()).split()
@@ -72,13 +94,14 @@ def _template(known: _Templates, text: bytes) -> tuple[np.ndarray, np.ndarray, l
     flags = (found & U64(15)).astype(np.uint8)
     starts = np.ones(len(raw), bool)
     starts[1:] = flags[:-1] & _STOP > 0
-    name = (flags & _CAPITAL > 0) & ~starts
+    name = flags & _CAPITAL > 0
+    name[starts & name] = ~common[(found[starts & name] >> U64(64 - _FILTER_BITS)).astype(np.int64)]
     found = np.where(name, U64(_NAME), found >> U64(4))
     keep = np.flatnonzero(flags & _EMPTY == 0)
     return found[keep], (name | (flags & _SLOT > 0))[keep], [raw[i] for i in keep] if len(keep) < len(raw) else raw
 
 
-def _windows(rows: DataFrame, key: str, sizes: list[int] | None, window: int, present: np.ndarray | None) -> DataFrame:
+def _windows(rows: DataFrame, key: str, sizes: list[int] | None, window: int, common: np.ndarray, present: np.ndarray | None) -> DataFrame:
     """(key, at, of, size, hash, slots) of each window.
 
     A window with more slots than other words says little as a template; its
@@ -87,14 +110,15 @@ def _windows(rows: DataFrame, key: str, sizes: list[int] | None, window: int, pr
     ``sizes``: window lengths; None takes ``window``, or the text's own length
     if it is shorter. ``present``: hashes outside this filter are left out.
     """
-    shared = None if present is None else rows.sparkSession.sparkContext.broadcast(present)
+    context = rows.sparkSession.sparkContext
+    usual, shared = context.broadcast(common), None if present is None else context.broadcast(present)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = _Templates(), _Values()
         for batch in small_batches(batches):
             owner, at, of, length, hashes, slots = [], [], [], [], [], []
             for row, text in enumerate(texts(batch.column("text"))):
-                template, slot, raw = _template(known, text or b"")
+                template, slot, raw = _template(known, usual.value, text or b"")
                 exact = None
                 if len(values) > 300_000:
                     values.clear()
@@ -144,15 +168,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, window: int =
     it. Repeated rows and items are reported once. Other columns are ignored.
     """
     spark = docs.sparkSession
-    items = materialize(_windows(benchmark, "item_id", None, window, None).distinct(), work_dir(spark, "items"))
+    common = _common_words(benchmark)
+    items = materialize(_windows(benchmark, "item_id", None, window, common, None).distinct(), work_dir(spark, "items"))
     slot = F.expr(f"shiftrightunsigned(hash, {64 - _FILTER_BITS})")
-    # At most one row for each place of the filter.
-    found = items.select(slot.alias("slot")).distinct().toPandas()["slot"].to_numpy("int64")
-    present = np.zeros(1 << _FILTER_BITS, bool)
-    present[found] = True
+    present = _filter(items.select(slot.alias("slot")))
     lengths = sorted(r["size"] for r in items.select("size").distinct().collect())
     keyed = docs.select(F.struct("doc_id", document_key().alias("doc_key")).alias("doc"), "text")
-    seen = _windows(keyed, "doc", lengths, window, present).select("doc", F.col("at").alias("doc_at"), "hash", "size", F.col("slots").alias("doc_slots"))
+    seen = _windows(keyed, "doc", lengths, window, common, present).select("doc", F.col("at").alias("doc_at"), "hash", "size", F.col("slots").alias("doc_slots"))
 
     lined = seen.join(items, ["hash", "size"]).where(F.size("slots") == F.size("doc_slots")).withColumn("shift", F.col("doc_at") - F.col("at"))
     pairs = F.flatten(F.collect_set(F.arrays_zip(F.col("slots").alias("a"), F.col("doc_slots").alias("b"))))

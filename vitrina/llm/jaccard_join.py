@@ -173,15 +173,15 @@ def _linked(ids: list[int], sides: list[int], sets: list[np.ndarray], percent: i
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """(doc_id, text) with compressed texts, as they are moved twice."""
+    """(set_id, text) with compressed texts, as they are moved several times."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in small_batches(batches):
             found = [packer.compress(t) if t else None for t in texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["doc_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.binary())], ["set_id", "text"])
 
-    return docs.mapInArrow(pack, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text binary")
+    return docs.select("set_id", "text").mapInArrow(pack, "set_id long, text binary")
 
 
 def _open_groups(members: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -238,7 +238,45 @@ def _grouped(hits: DataFrame, sizes: DataFrame) -> DataFrame:
     return tops.join(plan, "leader").select("set_id", F.when(F.col("own") > 1, F.xxhash64("leader", F.expr("pmod(set_id, own)"), F.lit(1))).otherwise(F.col("bin")).alias("group"))
 
 
-def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
+def _within(groups: DataFrame) -> DataFrame:
+    """(set_id, pair, side) that compares the members of each group."""
+    crowded = groups.groupBy("group").count().where("count > 1").select("group")
+    return groups.join(crowded, "group").select("set_id", F.xxhash64("group").alias("pair"), F.lit(0).alias("side"))
+
+
+def _across(entries: DataFrame, percent: int) -> DataFrame:
+    """(set_id, pair, side) that compares sets with the other groups they could link to.
+
+    A set meets a group only if that holds one of its prefix shingles, in a set
+    of a fitting size that has another ``root``.
+    """
+    matrix = entries.groupBy("token", F.col("group").alias("other"), F.col("root").alias("other_root")).agg(
+        F.min("size").alias("low"), F.max("size").alias("high"))
+    met = entries.join(matrix, "token").where(f"group <> other and root <> other_root and 100 * size >= {percent} * low and 100 * high >= {percent} * size")
+    return met.select("set_id", "group", "other").distinct().select(
+        "set_id", F.xxhash64(F.least("group", "other"), F.greatest("group", "other")).alias("pair"), F.expr("int(group > other)").alias("side"))
+
+
+def _spokes(entries: DataFrame) -> DataFrame:
+    """(set_id, pair, side) that compares one set of each prefix shingle with the shingle's sets of other roots."""
+    hubs = entries.groupBy("token").agg(F.min(F.struct("set_id", "root", "group")).alias("hub"))
+    met = entries.join(hubs, "token").where("root <> hub.root and group <> hub.group").select("set_id", F.col("hub.set_id").alias("hub")).distinct()
+    parts = met.groupBy("hub").agg(F.ceil(F.count("*") / _GROUP).alias("parts"))
+    met = met.join(parts, "hub").select("set_id", "hub", F.xxhash64("hub", F.expr("pmod(set_id, parts)")).alias("pair"))
+    return met.select("set_id", "pair", F.lit(0).alias("side")).unionByName(met.select(F.col("hub").alias("set_id"), "pair", F.lit(1).alias("side")).distinct())
+
+
+def _rooted(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of shingles that still join sets of different components, with each set's ``root``."""
+    spark = entries.sparkSession
+    roots = connected_components(links).withColumnRenamed("node", "set_id")
+    rooted = entries.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    rooted = materialize(rooted, work_dir(spark, "rooted"))
+    mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
+    return rooted.join(mixed, "token")
+
+
+def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75, count_links: bool = True) -> DataFrame:
     """Near-duplicate components of ``docs`` (doc_id, text).
 
     Two documents link when 100 * intersection >= percent * union of their
@@ -250,6 +288,11 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) ->
     - ``set_id``: equal for equal shingle sets, null for empty ones;
     - ``n_links``: how many different shingle sets its set links with.
 
+    Counting links takes a comparison of every two similar sets. Without
+    ``count_links`` there is no ``n_links``, and sets are compared only while
+    that can still join two components: first within groups, then with one set
+    of each shared shingle, then all that are left. Components are the same.
+
     Null, empty and blank texts have an empty set and link with nothing.
     Rows with a null doc_id return a null component and link with nothing.
     Repeated rows return repeated results; rows with one doc_id and different
@@ -261,29 +304,33 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75) ->
     profiles = materialize(_profiles(docs, shingle_counts(docs, shingle), shingle, percent), work_dir(spark, "profiles"))
     named = profiles.where("doc_id is not null and set_id is not null")
 
-    entries = profiles.select(F.explode("prefix").alias("token"), "set_id").repartition("token")
-    common = entries.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("times")).where("low <> high")
-    hits = materialize(entries.join(common.select("token", "times").hint("shuffle_hash"), "token"), work_dir(spark, "hits"))
+    prefixes = profiles.select(F.explode("prefix").alias("token"), "set_id").repartition("token")
+    common = prefixes.groupBy("token").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("times")).where("low <> high")
+    hits = materialize(prefixes.join(common.select("token", "times").hint("shuffle_hash"), "token"), work_dir(spark, "hits"))
 
     first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    groups = materialize(_grouped(hits, first.select("set_id", "size")), work_dir(spark, "groups"))
+    groups = materialize(_grouped(hits, first.select("set_id", "size")).join(first, "set_id"), work_dir(spark, "groups"))
+    sets = materialize(_packed(docs.join(groups.select("set_id", "doc_id"), "doc_id")), work_dir(spark, "sets"))
+    entries = hits.join(groups, "set_id").select("token", "set_id", "group", "size")
 
-    # A set meets another group only if that group holds one of its prefix shingles.
-    entry = hits.join(groups, "set_id").select("token", "set_id", "group").repartition("token")
-    matrix = entry.groupBy("token", "group").agg(F.max("set_id").alias("any")).select("token", F.col("group").alias("other"))
-    across = entry.join(matrix, "token").where("group <> other").select("set_id", "group", "other").distinct()
-    across = across.select("set_id", F.xxhash64(F.least("group", "other"), F.greatest("group", "other")).alias("pair"), F.expr("int(group > other)").alias("side"))
-    crowded = groups.groupBy("group").count().where("count > 1").select("group")
-    within = groups.join(crowded, "group").select("set_id", F.xxhash64("group").alias("pair"), F.lit(0).alias("side"))
-    wanted = across.unionByName(within).join(first.select("set_id", "doc_id"), "set_id")
-    links = materialize(_open_groups(wanted.join(_packed(docs), "doc_id"), shingle, percent), work_dir(spark, "links"))
+    def compared(wanted: DataFrame) -> DataFrame:
+        return materialize(_open_groups(wanted.join(sets, "set_id"), shingle, percent), work_dir(spark, "links"))
+
+    if count_links:
+        links = compared(_across(entries.withColumn("root", F.col("group")), percent).unionByName(_within(groups)))
+    else:
+        links = compared(_within(groups))
+        links = links.unionByName(compared(_spokes(_rooted(entries, links))))
+        links = links.unionByName(compared(_across(_rooted(entries, links), percent)))
 
     roots = connected_components(links.select("a", "b"))
-    degrees = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
-    classes = first.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").join(degrees, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    classes = first.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     lowest = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    classes = classes.join(lowest, "root").select("set_id", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return profiles.join(classes, "set_id", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-        "set_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links"))
+    classes = classes.join(lowest, "root").select("set_id", "component_id")
+    found = profiles.join(classes, "set_id", "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"), "set_id")
+    if not count_links:
+        return found
+    degrees = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("n_links"))
+    return found.join(degrees, "set_id", "left").select(
+        *found.columns, F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).alias("n_links"))

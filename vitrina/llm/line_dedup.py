@@ -2,8 +2,8 @@
 
 An exact set-similarity join: a line's tokens are its word shingles, ordered
 by rarity. Two lines that reach the threshold share a token among the first
-few of each (the prefix) and have similar lengths. Lines with a shared prefix
-token meet in small groups, so no table of line pairs is ever made.
+few of each (the prefix) and have similar lengths. A line that repeats the
+earliest one with such a token is done; only the others are compared further.
 """
 
 from __future__ import annotations
@@ -16,59 +16,55 @@ from vitrina.llm.fingerprints import SPACE, shingle_hashes
 from vitrina.session import materialize, work_dir
 
 _RARITY_SLOTS = 1 << 14
-_GROUP = 512
 
 
-def _rarity(lines: DataFrame, shingle: int) -> Column:
+def _rarity(lines: DataFrame) -> Column:
     """An array with a rank per slot: how common the tokens of that slot are.
 
     Its size is the same for any corpus; it only sets the order of tokens.
     """
-    token = F.explode(shingle_hashes(F.col("line"), shingle))
-    counts = lines.select(token.alias("t")).groupBy(F.expr(f"pmod(t, {_RARITY_SLOTS})").alias("slot")).count().toPandas()
+    counts = lines.select(F.explode("tokens").alias("t")).groupBy(F.expr(f"pmod(t, {_RARITY_SLOTS})").alias("slot")).count().toPandas()
     usual = max(1.0, float(counts["count"].median())) if len(counts) else 1.0
     ranks = np.zeros(_RARITY_SLOTS, np.int64)
     ranks[counts["slot"].astype(int)] = np.clip(4 * (counts["count"] / usual - 1), 0, 15)
     return F.lit(ranks)
 
 
-def _tokens(line: Column, rarity: Column, shingle: int) -> Column:
-    """The distinct tokens of a line, rarest first."""
-    ranked = F.transform(shingle_hashes(line, shingle), lambda t: F.get(rarity, F.pmod(t, F.lit(_RARITY_SLOTS)).cast("int")) * F.lit(1 << 58) + F.shiftrightunsigned(t, 6))
-    return F.sort_array(ranked)
+def _alike(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Keys of ``pairs`` (key, other) whose lines reach the threshold."""
+    tokens = lines.select("key", "tokens")
+    both = pairs.join(tokens, "key").join(tokens.select(F.col("key").alias("other"), F.col("tokens").alias("earlier")), "other")
+    return both.where(f"(100 + {percent}) * size(array_intersect(tokens, earlier)) >= {percent} * (size(tokens) + size(earlier))").select("key").distinct()
 
 
-def repeated_lines(lines: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
-    """Keys of ``lines`` (key, first, line) that nearly repeat a line with a lower ``first``."""
+def repeated_lines(lines: DataFrame, percent: int = 75) -> DataFrame:
+    """Keys of ``lines`` (key, first, tokens) that nearly repeat a line with a lower ``first``.
+
+    Lines that share a prefix token are first compared with the earliest line
+    that holds it. That finds most repeated lines, also in very large groups.
+    Only the others go on to all earlier lines that pass the filters.
+    """
     spark = lines.sparkSession
-    rarity = _rarity(lines, shingle)
-    size, need = F.size("tokens"), F.expr(f"(size(tokens) * {percent} + 99) div 100")
-    prefix = lines.select("key", _tokens(F.col("line"), rarity, shingle).alias("tokens")).select("key", F.explode(F.slice("tokens", F.lit(1), (size - need + 1).cast("int"))).alias("token"))
-    entries = prefix.repartition("token")
-    common = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("times")).where("low <> high")
-    hits = materialize(entries.join(common.select("token", "times").hint("shuffle_hash"), "token"), work_dir(spark, "line-hits"))
-
-    leaders = hits.groupBy("key").agg(F.max(F.struct("times", "token"))["token"].alias("leader"))
-    wide = leaders.groupBy("leader").agg(F.ceil(F.count("*") / _GROUP).alias("parts"))
-    grouped = leaders.join(wide, "leader").select("key", F.xxhash64("leader", F.expr("pmod(key, parts)")).alias("group"))
-    members = materialize(grouped, work_dir(spark, "line-groups"))
-    matrix = hits.join(members, "key").select("token", "group").distinct().repartition("token")
-    across = matrix.join(matrix.withColumnRenamed("group", "second"), "token").where("group < second").select("group", "second").distinct()
-    within = members.groupBy("group").count().where("count > 1").select("group", F.col("group").alias("second"))
-    sides = across.unionByName(within).select(F.xxhash64("group", "second").alias("pair"), (F.col("group") == F.col("second")).alias("alone"), F.explode(F.array_distinct(F.array("group", "second"))).alias("group"))
-
-    met = members.join(sides, "group").join(lines, "key").groupBy("pair", "alone").agg(F.collect_list(F.struct("group", "key", "first", "line")).alias("x"))
-    met = met.select("alone", F.transform("x", lambda m: F.struct(m["group"].alias("group"), m["key"].alias("key"), m["first"].alias("first"), _tokens(m["line"], rarity, shingle).alias("tokens"))).alias("x"))
-    # The length filter, the positional filter on the first token that both prefixes hold, then the overlap of all tokens.
-    prefix_of = "slice({0}.tokens, 1, size({0}.tokens) - int((size({0}.tokens) * {1} + 99) div 100) + 1)"
-    first_common = f"array_min(array_intersect({prefix_of.format('a', percent)}, {prefix_of.format('b', percent)}))"
-    after = "least(size(a.tokens) - array_position(a.tokens, c), size(b.tokens) - array_position(b.tokens, c))"
-    alike = f"""a.first > b.first and (alone or a.group <> b.group)
-        and 100 * least(size(a.tokens), size(b.tokens)) >= {percent} * greatest(size(a.tokens), size(b.tokens))
-        and exists(array({first_common}), c -> c is not null and (100 + {percent}) * (1 + {after}) >= {percent} * (size(a.tokens) + size(b.tokens)))
-        and (100 + {percent}) * size(array_intersect(a.tokens, b.tokens)) >= {percent} * (size(a.tokens) + size(b.tokens))"""
-    # The one-element array keeps the tokens from being computed anew for each comparison.
-    return met.select(F.explode(F.expr(f"transform(array(x), y -> transform(filter(y, a -> exists(y, b -> {alike})), a -> a.key))[0]")).alias("key")).distinct()
+    rarity = _rarity(lines)
+    ranked = F.sort_array(F.transform("tokens", lambda t: F.get(rarity, F.pmod(t, F.lit(_RARITY_SLOTS)).cast("int")) * F.lit(1 << 58) + F.shiftrightunsigned(t, 6)))
+    length = F.size("tokens")
+    prefix = F.slice(ranked, F.lit(1), length - F.expr(f"int((size(tokens) * {percent} + 99) div 100)") + 1)
+    entries = lines.select("key", length.alias("size"), F.posexplode(prefix).alias("at", "token")).repartition("token")
+    common = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("token")
+    hits = entries.join(common.hint("shuffle_hash"), "token").join(lines.select("key", "first"), "key")
+    hits = materialize(hits, work_dir(spark, "line-hits"))
+
+    # The length filter, and the positional filter: the places of a shared token bound the overlap.
+    fits = f"""first > other_first and 100 * least(size, other_size) >= {percent} * greatest(size, other_size)
+        and (100 + {percent}) * (least(at, other_at) + least(size - at, other_size - other_at)) >= {percent} * (size + other_size)"""
+    earliest = hits.groupBy("token").agg(F.min(F.struct("first", "key", "size", "at")).alias("e")).select(
+        "token", F.col("e.first").alias("other_first"), F.col("e.key").alias("other"), F.col("e.size").alias("other_size"), F.col("e.at").alias("other_at"))
+    found = materialize(_alike(hits.join(earliest, "token").where(fits).select("key", "other").distinct(), lines, percent), work_dir(spark, "near-lines"))
+
+    others = hits.select("token", F.col("first").alias("other_first"), F.col("key").alias("other"), F.col("size").alias("other_size"), F.col("at").alias("other_at"))
+    left = hits.join(found, "key", "left_anti").join(earliest.select("token", F.col("other").alias("compared")), "token")
+    rest = left.join(others, "token").where(fits).where("other <> compared").select("key", "other").distinct()
+    return found.unionByName(_alike(rest, lines, percent))
 
 
 def dedup_lines(docs: DataFrame, shingle: int = 5, percent: int = 75) -> DataFrame:
@@ -92,8 +88,9 @@ def dedup_lines(docs: DataFrame, shingle: int = 5, percent: int = 75) -> DataFra
     lines = rows.select("doc_id", "own", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.length(line) > 0)
     lines = lines.withColumn("key", F.xxhash64(F.lower(line)))
     place = F.struct("doc_id", "own", "at")
-    kept = materialize(lines.groupBy("key").agg(F.min(place).alias("first"), F.min_by("line", place).alias("line")), work_dir(spark, "lines"))
-    near = materialize(repeated_lines(kept, shingle, percent), work_dir(spark, "near-lines"))
+    kept = lines.groupBy("key").agg(F.min(place).alias("first"), F.min_by("line", place).alias("line"))
+    kept = materialize(kept.select("key", "first", shingle_hashes(F.col("line"), shingle).alias("tokens")), work_dir(spark, "lines"))
+    near = materialize(repeated_lines(kept, percent), work_dir(spark, "near-lines"))
     left = kept.select("key", "first").join(near, "key", "left_anti").select("first.*").groupBy("doc_id", "own").agg(F.collect_list("at").alias("keep"))
     joined = rows.alias("r").join(left.alias("l"), F.col("r.doc_id").eqNullSafe(F.col("l.doc_id")) & (F.col("r.own") == F.col("l.own")), "left").select("r.doc_id", "r.text", "l.keep")
     parts = F.split("text", "\n")

@@ -28,6 +28,7 @@ _BLOCKS = 64
 _GROUP = 512
 _GROUP_SHINGLES = 1 << 18
 _COLUMNS = 4096
+_BROADCAST_ROWS = 500_000
 
 
 def _needed(sizes, percent: int):
@@ -173,15 +174,15 @@ def _linked(ids: list[int], sides: list[int], sets: list[np.ndarray], percent: i
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """(set_id, text) with compressed texts, as they are moved several times."""
+    """(set_id, group, text) with compressed texts, as they are moved several times."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in small_batches(batches):
             found = [packer.compress(t) if t else None for t in texts(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.binary())], ["set_id", "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), batch.column("group"), pa.array(found, pa.binary())], ["set_id", "group", "text"])
 
-    return docs.select("set_id", "text").mapInArrow(pack, "set_id long, text binary")
+    return docs.select("set_id", "group", "text").mapInArrow(pack, "set_id long, group long, text binary")
 
 
 def _open_groups(members: DataFrame, shingle: int, percent: int) -> DataFrame:
@@ -238,12 +239,6 @@ def _grouped(hits: DataFrame, sizes: DataFrame) -> DataFrame:
     return tops.join(plan, "leader").select("set_id", F.when(F.col("own") > 1, F.xxhash64("leader", F.expr("pmod(set_id, own)"), F.lit(1))).otherwise(F.col("bin")).alias("group"))
 
 
-def _within(groups: DataFrame) -> DataFrame:
-    """(set_id, pair, side) that compares the members of each group."""
-    crowded = groups.groupBy("group").count().where("count > 1").select("group")
-    return groups.join(crowded, "group").select("set_id", F.xxhash64("group").alias("pair"), F.lit(0).alias("side"))
-
-
 def _across(entries: DataFrame, percent: int) -> DataFrame:
     """(set_id, pair, side) that compares sets with the other groups they could link to.
 
@@ -266,14 +261,21 @@ def _spokes(entries: DataFrame) -> DataFrame:
     return met.select("set_id", "pair", F.lit(0).alias("side")).unionByName(met.select(F.col("hub").alias("set_id"), "pair", F.lit(1).alias("side")).distinct())
 
 
-def _rooted(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """The entries of shingles that still join sets of different components, with each set's ``root``."""
+def _unjoined(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """The entries of shingles whose sets lie in several components, with each set's ``root``."""
     spark = entries.sparkSession
     roots = connected_components(links).withColumnRenamed("node", "set_id")
-    rooted = entries.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    rooted = materialize(rooted, work_dir(spark, "rooted"))
-    mixed = rooted.groupBy("token").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("token")
-    return rooted.join(mixed, "token")
+    rooted = entries.drop("root").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")).repartition("token")
+    # The same columns on both sides, so that they share one shuffle.
+    ends = rooted.groupBy("token").agg(F.min(F.struct("root", "set_id", "group", "size")).alias("low"), F.max(F.struct("root", "set_id", "group", "size")).alias("high"))
+    return materialize(rooted.join(ends.where("low.root <> high.root").select("token"), "token"), work_dir(spark, "unjoined"))
+
+
+def _with_texts(wanted: DataFrame, sets: DataFrame) -> DataFrame:
+    """``wanted`` (set_id, pair, side) with texts. Few rows are broadcast, so that ``sets`` need not be shuffled."""
+    wanted = materialize(wanted, work_dir(wanted.sparkSession, "wanted"))
+    few = wanted.count() <= _BROADCAST_ROWS
+    return sets.drop("group").join(F.broadcast(wanted) if few else wanted, "set_id")
 
 
 def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75, count_links: bool = True) -> DataFrame:
@@ -310,18 +312,19 @@ def jaccard_components(docs: DataFrame, shingle: int = 5, percent: int = 75, cou
 
     first = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
     groups = materialize(_grouped(hits, first.select("set_id", "size")).join(first, "set_id"), work_dir(spark, "groups"))
-    sets = materialize(_packed(docs.join(groups.select("set_id", "doc_id"), "doc_id")), work_dir(spark, "sets"))
+    sets = materialize(_packed(docs.join(groups.select("set_id", "doc_id", "group"), "doc_id")), work_dir(spark, "sets"))
     entries = hits.join(groups, "set_id").select("token", "set_id", "group", "size")
 
-    def compared(wanted: DataFrame) -> DataFrame:
-        return materialize(_open_groups(wanted.join(sets, "set_id"), shingle, percent), work_dir(spark, "links"))
+    def compared(members: DataFrame) -> DataFrame:
+        return materialize(_open_groups(members, shingle, percent), work_dir(spark, "links"))
 
+    links = compared(sets.select("set_id", F.col("group").alias("pair"), F.lit(0).alias("side"), "text"))
     if count_links:
-        links = compared(_across(entries.withColumn("root", F.col("group")), percent).unionByName(_within(groups)))
+        links = links.unionByName(compared(_with_texts(_across(entries.withColumn("root", F.col("group")), percent), sets)))
     else:
-        links = compared(_within(groups))
-        links = links.unionByName(compared(_spokes(_rooted(entries, links))))
-        links = links.unionByName(compared(_across(_rooted(entries, links), percent)))
+        entries = _unjoined(entries, links)
+        links = links.unionByName(compared(_with_texts(_spokes(entries), sets)))
+        links = links.unionByName(compared(_with_texts(_across(_unjoined(entries, links), percent), sets)))
 
     roots = connected_components(links.select("a", "b"))
     classes = first.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

@@ -50,7 +50,9 @@ def repeated_lines(lines: DataFrame, percent: int = 75) -> DataFrame:
     length = F.size("tokens")
     prefix = F.slice(ranked, F.lit(1), length - F.expr(f"int((size(tokens) * {percent} + 99) div 100)") + 1)
     entries = lines.select("key", length.alias("size"), F.posexplode(prefix).alias("at", "token")).repartition("token")
-    common = entries.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("token")
+    # The same columns on both sides, so that they share one shuffle.
+    place = F.struct("key", "size", "at")
+    common = entries.groupBy("token").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.key <> high.key").select("token")
     hits = entries.join(common.hint("shuffle_hash"), "token").join(lines.select("key", "first"), "key")
     hits = materialize(hits, work_dir(spark, "line-hits"))
 

@@ -40,6 +40,11 @@ def strip_text(s) -> Column:
     return F.regexp_replace(_c(s), _EDGE_SPACE, "")
 
 
+def name_key(name) -> Column:
+    """A name in lower case with single spaces, to find names that differ only in these."""
+    return F.lower(F.btrim(F.regexp_replace(_c(name), r"(?U)\s+", " ")))
+
+
 def normalize_unit(unit) -> Column:
     """A unit of exactly '-' means no unit."""
     u = _c(unit)

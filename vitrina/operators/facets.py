@@ -3,17 +3,22 @@ completely variants fill them."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.functions import text
+from vitrina.operators import ordered
 from vitrina.operators.taxonomy import lead_entity
 from vitrina.operators.views import standing_values, unique_objects
 from vitrina.sources.tables import Catalog
 
 # Binary logarithm of the distinct-count sketch's size; smaller counts are exact.
 SKETCH_SIZE = 14
+# A number inside a value: up to twelve digits, and six after a point.
+_NUMBER = r"-?[0-9]{1,12}(?:\.[0-9]{1,6})?"
 
 
 def entity_characteristic_names(cat: Catalog) -> DataFrame:
@@ -64,6 +69,38 @@ def page_facets(cat: Catalog) -> DataFrame:
                     "name", "values"))
 
 
+def range_facets(cat: Catalog) -> DataFrame:
+    """The numbers in each characteristic's values, and how many variants suit each.
+
+    A range suits all numbers from its one end to the other, an open one all on
+    its side. The count at a number is that of the ranges begun up to it less
+    those that ended before, so no range meets every number inside it.
+    """
+    def number(pattern: str, group: int = 1) -> Column:
+        found = F.regexp_extract("value", f"^{pattern}\\z", group)
+        return F.nullif(found, F.lit("")).cast("decimal(18,6)")
+
+    between = f"({_NUMBER}){re.escape(text.RANGE_SEPARATOR)}({_NUMBER})"
+    single = number(f"({_NUMBER})")
+    ends = _entity_values(cat).select(
+        "entity_id", "characteristic_id",
+        F.coalesce(number(between), number(f"{text.LOWER_BOUND}({_NUMBER})"), single).alias("low"),
+        F.coalesce(number(between, 2), number(f"{text.UPPER_BOUND}({_NUMBER})"), single).alias("high"))
+    ends = ends.where("low <= high or (low is null) <> (high is null)")
+    marks = ends.select("entity_id", "characteristic_id", F.expr("""inline(array(
+        struct(low as stop, 1L as begun, 0L as ended, 0L as open), struct(high as stop, 0L as begun, 1L as ended, bigint(low is null) as open)))"""))
+    stops = marks.where("stop is not null").groupBy("entity_id", "characteristic_id", "stop").agg(
+        *[F.sum(c).alias(c) for c in ("begun", "ended", "open")])
+    placed = ordered.positions(stops, ["characteristic_id"], ["stop"], "_position").withColumn("_step", F.expr("begun - ended"))
+    running = ordered.running_total(placed, ["characteristic_id"], "_position", "_step", "_inside")
+    from_below = placed.groupBy("characteristic_id").agg(F.sum("open").alias("_open"))
+    names = cat.entity_characteristics.select(F.col("id").alias("characteristic_id"), "name", "unit")
+    return (running.join(from_below, "characteristic_id").join(names, "characteristic_id")
+            .join(cat.entities.select(F.col("id").alias("entity_id")), "entity_id", "left_semi")
+            .select("entity_id", "characteristic_id", "name", "unit", "stop",
+                    F.expr("_open + _inside + ended").alias("variants")))
+
+
 def approx_facet_cardinality(cat: Catalog, size: int = SKETCH_SIZE) -> DataFrame:
     """Distinct non-NULL values per characteristic, from one mergeable sketch
     each. The sketch takes hashes, because it leaves out empty strings."""

@@ -129,6 +129,11 @@ def category_documents(spark: SparkSession, folder: str, category: str = "Гид
     return requests_api.category_documents(read_catalog(spark, folder), category, subcategory)
 
 
+def range_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Slider stops of every characteristic, with the variants that suit each."""
+    return facets.range_facets(read_catalog(spark, folder))
+
+
 def approx_facet_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct values per characteristic."""
     return facets.approx_facet_cardinality(read_catalog(spark, folder))

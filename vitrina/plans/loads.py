@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.operators import compare, history, ingest, merge, quality, repair
+from vitrina.operators import compare, export, history, ingest, merge, quality, repair
 from vitrina.operators.views import subcategory_names
 from vitrina.session import materialize, work_dir
 from vitrina.sources.catalog_store import CatalogStore, IntegrityGate, gate_against
 from vitrina.sources.tables import read_catalog, read_sheet_rows
+from vitrina.streaming import withdrawal
+from vitrina.streaming.loads import WorkbookLoader
+
+# The workbook that the withdrawal job takes back unless told otherwise.
+MASTER_PRICE_LIST = "inbox/master/сводный_прайс_общий.xlsx"
 
 
 def _staged(spark: SparkSession, folder: str) -> ingest.Staged:
@@ -240,3 +245,32 @@ def catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     old = repair.repair_catalog(read_catalog(spark, folder), f"{work}/repair").catalog
     new = merge.full_catalog(_staged_once(spark, folder, "reload-clean").materialized(f"{work}/staged"))
     return compare.catalog_changes(old, new)
+
+
+def duplicate_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Variants that are stored twice, or will be after the next load, because
+    their names differ only in case or white space."""
+    variants = merge_objects(spark, folder).groupBy("entity", "name").agg(F.bool_or(~F.col("inserted")).alias("stored"))
+    return quality.duplicate_variants(materialize(variants, work_dir(spark, "variant-names")))
+
+
+def withdraw_workbook(spark: SparkSession, folder: str, source: str = MASTER_PRICE_LIST) -> DataFrame:
+    """Load all workbooks one after another, then take ``source`` back: publish
+    the catalog as if it had never arrived, and return the values this changes."""
+    work = work_dir(spark, "withdrawal")
+    store = CatalogStore(spark, f"{work}/catalog")
+    store.publish(read_catalog(spark, folder))
+    sheet = read_sheet_rows(spark, folder)
+    WorkbookLoader(spark, store, f"{work}/loads").apply_batch(sheet, 0)
+    return withdrawal.withdraw_workbook(store, sheet, source, work)
+
+
+def export_workbooks(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the stored catalog as workbooks that a load can read back, and the
+    variants that none can hold to a table of their own. Returns the data rows."""
+    cat = read_catalog(spark, folder)
+    target = target or work_dir(spark, "workbook-export")
+    rows = materialize(export.workbook_rows(cat), f"{target}/rows")
+    export.as_sheet_rows(rows).write.parquet(f"{target}/sheet_rows.parquet")
+    export.left_out_variants(cat).write.parquet(f"{target}/left_out")
+    return rows

@@ -87,3 +87,9 @@ def test_per_workbook_loads_let_the_later_workbook_win(spark):
     assert ents["Насос"] == "Насосная техника"
     cats = {r.category for r in s.taxonomy.where("level = 'category'").collect()}
     assert {"Техника", "Насосная техника", "Мебель"} <= cats
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    plan = ingest.clean_rows(golden_sheet(spark).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    # Aggregates that carry the last cell of a row move whole rows.
+    assert sum("first(c10" in line for line in plan.split("\n")) == 1

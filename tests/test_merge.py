@@ -192,3 +192,12 @@ def test_versions_of_one_batch_equal_loads_one_by_one(spark, monkeypatch):
     for version in (2, 3, 4):
         for name, table in one_by_one.read(version).tables().items():
             assert rows_of(table.distinct()) == rows_of(getattr(together.read(version), name).distinct()), (version, name)
+
+
+def test_stored_values_that_get_another_text_are_marked(spark):
+    keys = "entity string, object string, characteristic string"
+    stored = spark.createDataFrame([("e", "o", c, i, v, i) for i, (c, v) in enumerate([("a", "x"), ("b", "y"), ("c", None)])],
+                                   f"{keys}, id long, value string, characteristic_id long")
+    staged = spark.createDataFrame([("e", "o", c, v) for c, v in [("a", "x"), ("b", "z"), ("d", "n")]], f"{keys}, value string")
+    assert {r.characteristic: r.changed for r in merge.upsert_values(stored, staged, stored).collect()} == {
+        "a": False, "b": True, "c": False, "d": False}

@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vitrina.llm import secret_scan as secrets
 
@@ -67,6 +68,23 @@ def test_network_finds_held_out_secrets(spark):
     assert [s.kind for s in secrets.find_secrets(kept, model).first().secrets] == ["learned", "assign"]
 
 
+def test_all_findings_are_learnt_from(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "PART", 1000)
+    rows = spark.range(7000).select(F.rpad(F.col("id").cast("string"), secrets.LENGTH, "x").cast("binary").alias("codes"), (F.col("id") < 200).alias("secret"))
+    found = secrets.dealt(rows, {True: 200, False: 6800}).groupBy("secret").agg(F.count("*").alias("n"), F.count_distinct("codes").alias("codes"))
+    assert {tuple(r) for r in found.collect()} == {(True, 1400, 200), (False, 6800, 6800)}
+    codes, labels = np.zeros((7000, secrets.LENGTH), np.uint8), (np.arange(7000) < 10).astype(float)
+    codes[:, secrets.BEFORE] = 128
+    codes[6999] = 200
+    fresh, taught = (secrets.fit_network(codes, labels, steps, turn=turn) for steps, turn in ((1, (0, 1000)), (1, (0, 1))))
+    assert (fresh.letters[200] != taught.letters[200]).any()
+
+
+def test_parts_learn_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "PART", 300)
+    test_network_finds_held_out_secrets(spark)
+
+
 def test_gradients_equal_differences():
     chance = np.random.default_rng(2)
     codes, labels = chance.integers(0, 256, (6, 20)).astype(np.uint8), np.array([0, 1, 0, 1, 1, 0.0])

@@ -58,6 +58,12 @@ def test_components_over_many_small_groups(spark, monkeypatch, count_links):
         assert [got[i].n_links for i in range(len(texts))] == degree
 
 
+def test_sets_meet_groups_and_not_each_set_of_a_common_shingle(spark):
+    entries = spark.range(400).selectExpr("7L as token", "id as set_id", "id % 4 as group", "id as root", "100L as size")
+    assert [len(r.holders) for r in jaccard_join._holders(entries).collect()] == [4]
+    assert jaccard_join._across(entries, 75).count() == 400 * 3
+
+
 def test_lines_that_repeat_any_earlier_line_go(spark):
     lines = [line.upper() if i % 7 == 0 else line for i, line in enumerate(edited_copies(12, 20, 30, 4))] + ["one two", "one two three", "One  two"]
     sets = [shingles(line) for line in lines]
